@@ -19,6 +19,10 @@ MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None",
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Characters stripped from both ends of a field: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
+
 # A calendar date written exactly as yyyy-MM-dd.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -28,8 +32,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace of any kind (tabs too, unlike ``trim``)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing whitespace of any kind (tabs too, unlike plain ``trim``)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_missing(c: Column | str, trimmed: bool = True) -> Column:

@@ -13,9 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from contrail.plans import answers as ans
+from contrail.plans import checks as qc
 from contrail.plans import flights as fl
+from contrail.plans import load as ld
 from contrail.plans import weather as wx
+from contrail.session import scratch_dir
 from contrail.sources.warehouse import Warehouse
 
 # Page parameters of the paging job.
@@ -67,8 +72,6 @@ def carrier_details(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def carrier_reports_json(spark: SparkSession, warehouse: str) -> DataFrame:
     """Builds every carrier's report, writes them as JSON lines, and returns them."""
-    from contrail.session import scratch_dir
-
     w = _tables(spark, warehouse)
     reports = ans.carrier_reports(_legs(w), w.read("carrier_dim"))
     path = scratch_dir(spark, "carrier-reports")
@@ -122,8 +125,6 @@ def route_info(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def airport_lookup(spark: SparkSession, warehouse: str) -> DataFrame:
     """Lookups of the hub (the busiest origin), of its lower-case code and of an unknown code."""
-    from pyspark.sql import functions as F
-
     w = _tables(spark, warehouse)
     airports = w.read("airport_dim")
     hub = fl.busiest_origin(_legs(w))
@@ -249,3 +250,139 @@ def cascade_worst_days(spark: SparkSession, warehouse: str) -> DataFrame:
 def cascade_events(spark: SparkSession, warehouse: str) -> DataFrame:
     w = _tables(spark, warehouse)
     return ans.cascade_events(_legs(w), _hourly(w))
+
+
+# ---------------------------------------------------------------- loading
+
+def _flight_load(spark: SparkSession, warehouse: str) -> ld.FlightLoadResult:
+    """Run airports, carriers and flights into a fresh warehouse layer over ``warehouse``."""
+    base = _tables(spark, warehouse)
+    w = base.on_top(scratch_dir(spark, "warehouse"))
+    return ld.run_full_flight_load(
+        w,
+        base.read("flight_rows"),
+        base.read("airport_rows"),
+        base.read("carrier_names"),
+        ld.run_timestamp(),
+        scratch_dir(spark, "staged-flights"),
+        scratch_dir(spark, "warehouse"),
+    )
+
+
+def new_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    return ld.new_files(w.read("flight_rows"), w.read("load_runs"))
+
+
+def missing_dates(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    return ld.missing_dates(w.read("flight_rows"), _legs(w))
+
+
+def normalize_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+    return ld.normalize_flights(_tables(spark, warehouse).read("flight_rows"))
+
+
+def dedup_flight_rows(spark: SparkSession, warehouse: str) -> DataFrame:
+    return ld.dedup_flight_rows(_tables(spark, warehouse).read("flight_rows"))
+
+
+def quarantine_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    raw = w.read("flight_rows")
+    airports = ld.merge_airports(w.read("airport_rows"), w.read("airport_dim"))
+    carriers = ld.merge_carriers(raw, w.read("carrier_names"), w.read("carrier_dim"))
+    return ld.quarantine_flights(raw, airports, carriers)
+
+
+def load_airports(spark: SparkSession, warehouse: str) -> DataFrame:
+    base = _tables(spark, warehouse)
+    w = base.on_top(scratch_dir(spark, "warehouse"))
+    ld.run_airport_load(w, base.read("airport_rows"), ld.run_timestamp())
+    return w.read("airport_dim").select(*ld.AIRPORT_COLUMNS)
+
+
+def build_carrier_dim(spark: SparkSession, warehouse: str) -> DataFrame:
+    base = _tables(spark, warehouse)
+    w = base.on_top(scratch_dir(spark, "warehouse"))
+    ld.run_carrier_build(w, base.read("flight_rows"), base.read("carrier_names"), ld.run_timestamp())
+    return w.read("carrier_dim").select("carrier_code", "carrier_name", "dot_id")
+
+
+def build_date_dim(spark: SparkSession, warehouse: str) -> DataFrame:
+    base = _tables(spark, warehouse)
+    w = base.on_top(scratch_dir(spark, "warehouse"))
+    w.write("date_dim", ld.build_date_dim(_legs(base), base.read("flight_rows")))
+    return w.read("date_dim")
+
+
+def load_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+    return _flight_load(spark, warehouse).files
+
+
+def assign_flight_ids(spark: SparkSession, warehouse: str) -> DataFrame:
+    result = _flight_load(spark, warehouse)
+    appended = spark.read.parquet(result.warehouse.path("flight_legs"))
+    return appended.select(
+        appended.source_file.alias("file_name"), appended.source_row.alias("row_number"), "flight_id"
+    )
+
+
+def record_runs(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ledger as the flight load leaves it: the stored ledger with the loaded files upserted."""
+    run_ts = ld.run_timestamp()
+    result = _flight_load(spark, warehouse)
+    stored = _tables(spark, warehouse).read("load_runs")
+    return ld.record_runs(stored, result.files, run_ts).select(*ld.LEDGER_COLUMNS[:-1])
+
+
+def normalize_weather(spark: SparkSession, warehouse: str) -> DataFrame:
+    return ld.normalize_weather(_tables(spark, warehouse).read("weather_reports"))
+
+
+def load_weather(spark: SparkSession, warehouse: str) -> DataFrame:
+    base = _tables(spark, warehouse)
+    w = base.on_top(scratch_dir(spark, "warehouse"))
+    return ld.run_weather_load(
+        w, base.read("weather_reports"), base.read("station_map"), ld.run_timestamp(), scratch_dir(spark, "staged-weather")
+    )
+
+
+def weather_request_plan(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    return ld.weather_request_plan(w.read("airport_dim"), w.read("station_map"), _legs(w))
+
+
+# ---------------------------------------------------------------- checks
+
+
+def validate_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+    return qc.validate_flights(_tables(spark, warehouse).read("flight_rows"))
+
+
+def validate_airports(spark: SparkSession, warehouse: str) -> DataFrame:
+    return qc.validate_airports(ld.airport_candidates(_tables(spark, warehouse).read("airport_rows")))
+
+
+def validate_weather(spark: SparkSession, warehouse: str) -> DataFrame:
+    return qc.validate_weather(ld.normalize_weather(_tables(spark, warehouse).read("weather_reports")))
+
+
+def find_orphans(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    return qc.find_orphans(_legs(w), w.read("airport_dim"), w.read("carrier_dim"))
+
+
+def check_constraints(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    return qc.check_constraints(
+        _legs(w), w.read("weather_obs"), w.read("airport_dim"), w.read("carrier_dim"), w.read("load_runs")
+    )
+
+
+def quality_gate(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten-check report; ``contrail.plans.checks.enforce_quality_gate`` fails a run on it."""
+    w = _tables(spark, warehouse)
+    return qc.quality_gate(
+        w.read("airport_dim"), w.read("carrier_dim"), _legs(w), w.read("weather_obs"), w.read("load_runs")
+    )
