@@ -22,9 +22,18 @@ def percent(part: Column, whole: Column, scale: int) -> Column:
     return F.round(ratio, scale).cast("double")
 
 
+# Exact type for summing measures: six decimals cover every stored measure, and
+# the integer part leaves room for sums over any number of rows.
+EXACT = "decimal(24,6)"
+
+
 def mean_1dp(c: Column | str) -> Column:
-    """Mean of the non-null values at 1 decimal; NULL when there is none."""
-    return F.round(F.avg(_col(c)), 1)
+    """Mean of the non-null values at 1 decimal; NULL when there is none.
+
+    The sum is exact (decimal), so a mean that falls exactly halfway, such as 52.25,
+    rounds up however the rows were split across tasks.
+    """
+    return F.round(F.avg(_col(c).cast(EXACT)), 1).cast("double")
 
 
 def round_1dp(c: Column | str) -> Column:
@@ -77,7 +86,7 @@ def partial_flight_sums() -> list[Column]:
     return [
         count_rows().alias("n_flights"),
         count_true("cancelled").alias("n_cancelled"),
-        F.sum("arr_delay").alias("sum_arr_delay"),
+        F.sum(F.col("arr_delay").cast(EXACT)).alias("sum_arr_delay"),
         F.count("arr_delay").alias("n_arr_delay"),
     ]
 
@@ -92,4 +101,7 @@ def merge_flight_sums() -> list[Column]:
 
 
 def avg_delay_from_sums() -> Column:
-    return F.round(F.try_divide(F.col("sum_arr_delay"), F.col("n_arr_delay").cast("double")), 1)
+    """Mean delay from merged partial sums, at 1 decimal."""
+    return F.round(F.try_divide(F.col("sum_arr_delay"), F.col("n_arr_delay").cast("decimal(20,0)")), 1).cast(
+        "double"
+    )

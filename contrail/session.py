@@ -28,10 +28,12 @@ def build_session(
     app_name: str = "contrail",
     master: str | None = None,
     conf: dict[str, str] | None = None,
+    checkpoint_fallback: str | None = None,
 ) -> SparkSession:
     """Return a session with the settings the jobs expect.
 
-    Values already set on the cluster win over ``SESSION_DEFAULTS``; ``conf`` wins over both.
+    ``conf`` wins over ``SESSION_DEFAULTS``. The checkpoint folder is the cluster's
+    ``spark.checkpoint.dir``; ``checkpoint_fallback`` is used only when that is unset.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -42,7 +44,7 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark, checkpoint_fallback)
     return spark
 
 
