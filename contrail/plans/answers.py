@@ -7,9 +7,11 @@ well, so the answers for every carrier come out of one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions import measures as m
+from contrail.functions import weather as wxf
 from contrail.operators.answers import JSON_OPTIONS, answer, error_json, json_object, section
 from contrail.plans import flights as fl
 from contrail.plans import weather as wx
@@ -141,21 +143,63 @@ def route_info(
 def weather_impact(
     legs: DataFrame, hourly: DataFrame, condition: str | None = None, airport: str | None = None
 ) -> DataFrame:
-    """Flights by condition, temperature, visibility and wind at the origin's departure hour."""
+    """Flights by condition, temperature, visibility and wind at the origin's departure hour.
 
-    def by_delay(key: str):
-        return [F.col("avg_delay").desc_nulls_last(), F.col(key)]
-
-    return answer(
-        [
-            section("by_condition", wx.weather_by_condition(legs, hourly, condition, airport), by_delay("conditions")),
-            section("by_temperature", wx.weather_by_temperature(legs, hourly, airport), by_delay("temp_range")),
-            section(
-                "by_visibility", wx.weather_by_visibility(legs, hourly, airport), by_delay("visibility_range")
+    All four sections come from one pass: legs are summed per origin airport-hour,
+    matched to the hourly weather once, and each matched hour contributes to one
+    group per section. The sections are then numbered by one window partitioned by
+    section, so legs and weather are each read once.
+    """
+    sums = wx.origin_hour_sums(legs, hourly, airport)
+    keys = F.array(
+        F.struct(F.lit("by_condition").alias("section"), F.col("origin_conditions").alias("key")),
+        F.struct(
+            F.lit("by_temperature").alias("section"),
+            F.when(F.col("origin_temperature").isNotNull(), wxf.temperature_band("origin_temperature")).alias("key"),
+        ),
+        F.struct(
+            F.lit("by_visibility").alias("section"),
+            F.when(F.col("origin_visibility").isNotNull(), wxf.visibility_band("origin_visibility")).alias("key"),
+        ),
+        F.struct(
+            F.lit("by_wind").alias("section"),
+            F.when(F.col("origin_wind_speed").isNotNull(), wxf.wind_band("origin_wind_speed")).alias("key"),
+        ),
+    )
+    per = (
+        sums.select(F.inline(keys), "n_flights", "n_cancelled", "sum_arr_delay", "n_arr_delay")
+        .where(F.col("key").isNotNull())
+        .groupBy("section", "key")
+        .agg(*m.merge_flight_sums())
+    )
+    if condition:
+        per = per.where((F.col("section") != "by_condition") | F.lower("key").contains(condition.lower()))
+    measured = per.select(
+        "section",
+        "key",
+        F.col("n_flights").alias("total_flights"),
+        F.col("n_cancelled").alias("cancelled"),
+        m.percent(F.col("n_cancelled"), F.col("n_flights"), 1).alias("cancel_pct"),
+        m.percent(F.col("n_cancelled"), F.col("n_flights"), 2).alias("cancel_rate"),
+        m.avg_delay_from_sums().alias("avg_delay"),
+    )
+    band_names = {"by_temperature": "temp_range", "by_visibility": "visibility_range", "by_wind": "wind_range"}
+    item = F.when(
+        F.col("section") == "by_condition",
+        F.to_json(
+            F.struct(
+                F.col("key").alias("conditions"), "total_flights", "cancelled", "cancel_pct", "avg_delay"
             ),
-            section("by_wind", wx.weather_by_wind(legs, hourly, airport), by_delay("wind_range")),
-        ]
+            JSON_OPTIONS,
+        ),
     )
+    for section_name, band in band_names.items():
+        item = item.when(
+            F.col("section") == section_name,
+            F.to_json(F.struct(F.col("key").alias(band), "total_flights", "avg_delay", "cancel_rate"), JSON_OPTIONS),
+        )
+    order = Window.partitionBy("section").orderBy(F.col("avg_delay").desc_nulls_last(), F.col("key"))
+    return measured.select("section", F.row_number().over(order).alias("position"), item.alias("item"))
 
 
 def cascade_events(legs: DataFrame, hourly: DataFrame, event_date: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail import jobs
 from contrail.plans import answers as ans
@@ -92,3 +93,52 @@ def test_validation_reports_drop_no_rows_and_cover_every_rule(spark, sf_small):
     assert all(r.failures >= 0 for r in rows)
     assert len(jobs.validate_airports(spark, sf_small).collect()) == 10
     assert len(jobs.validate_weather(spark, sf_small).collect()) == 11
+
+
+def test_weather_impact_sections_equal_their_queries(spark, sf_medium):
+    from contrail.plans import weather as wx
+
+    w = Warehouse(spark, sf_medium)
+    legs, hourly = w.read("flight_legs"), wx.build_weather_hourly(w.read("weather_obs"))
+    got = items(ans.weather_impact(legs, hourly))
+    parts = {
+        "by_condition": wx.weather_by_condition(legs, hourly),
+        "by_temperature": wx.weather_by_temperature(legs, hourly),
+        "by_visibility": wx.weather_by_visibility(legs, hourly),
+        "by_wind": wx.weather_by_wind(legs, hourly),
+    }
+    for name, df in parts.items():
+        assert got[name] == [r.asDict() for r in df.collect()]
+    rain = items(ans.weather_impact(legs, hourly, condition="rain"))
+    assert {i["conditions"] for i in rain["by_condition"]} <= {"Rain", "Light Rain"}
+    assert rain["by_wind"] == got["by_wind"]
+
+
+def test_check_constraints_counts_planted_violations(spark):
+    # Made-up warehouse rows with one repeated id, one repeated key and one orphan each.
+    legs = spark.createDataFrame(
+        [
+            (1, "2025-01-01", "AA", 10, "ORD", "JFK", "0500", None, None, None, None),
+            (1, "2025-01-01", "AA", 10, "ORD", "JFK", "0500", None, None, None, None),
+            (2, "2025-01-01", "ZZ", None, "ORD", "QQQ", "0600", None, None, None, None),
+            (None, "2025-01-02", "AA", 11, "ORD", "JFK", None, None, None, None, None),
+        ],
+        "flight_id long, flight_date string, carrier_code string, flight_number int, origin_airport string, "
+        "dest_airport string, scheduled_dep string, tail_number string, origin_state string, dest_state string, "
+        "cancellation_code string",
+    ).withColumn("flight_date", F.col("flight_date").cast("date"))
+    obs = spark.createDataFrame([(1, "ORD", "2025-01-01 05:00:00")], "observation_id long, airport_code string, t string") \
+        .withColumn("observation_time", F.col("t").cast("timestamp_ntz")).drop("t")
+    airports = spark.createDataFrame([("ORD",), ("JFK",), ("JFK",)], "airport_code string")
+    carriers = spark.createDataFrame([("AA",)], "carrier_code string")
+    runs = spark.createDataFrame(
+        [(1, "a.csv", "flights", "completed", "2025-01-01")], "run_id long, file_name string, source string, status string, started_at string"
+    )
+    out = {(r.table_name, r.rule): r.violations for r in qc.check_constraints(legs, obs, airports, carriers, runs).collect()}
+    assert out[("flight_legs", "pk")] == 2
+    assert out[("flight_legs", "unique_key")] == 1
+    assert out[("flight_legs", "fk_carrier")] == 1
+    assert out[("flight_legs", "fk_dest")] == 1
+    assert out[("flight_legs", "fk_origin")] == 0
+    assert out[("airport_dim", "pk")] == 1
+    assert out[("load_runs", "not_null")] == 0
