@@ -26,8 +26,10 @@ from contrail.functions import calendar
 from contrail.functions import parse as p
 from contrail.functions import weather as wx
 from contrail.operators.dedup import first_per_key
+from contrail.plans.checks import flight_rules, report_from_flags, rule_flag_columns, validate_airports, validate_weather
 from contrail.operators.ids import ids_by_group_span, ids_by_partition
 from contrail.operators.merge import rows_to_insert, upsert
+from contrail.operators.spread import spread
 from contrail.sources.warehouse import Warehouse
 
 # The unique flight key of the fact table.
@@ -280,27 +282,32 @@ def _known(codes: DataFrame, column: str, alias: str) -> DataFrame:
     return codes.select(F.col(column).alias(alias)).distinct().withColumn(f"{alias}_ok", F.lit(True))
 
 
-def flag_flight_rows(raw: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
+def flag_flight_rows(
+    raw: DataFrame, airports: DataFrame, carriers: DataFrame, carry: list[Column] | None = None
+) -> DataFrame:
     """Raw rows with their typed leg columns, ``raw_data`` and ``rejection_reason``.
 
     The four keys are stripped and checked: origin and destination against the
     airport codes, the airline against the carrier codes, the date for exact
     ``yyyy-MM-dd``. ``rejection_reason`` lists every failure in that order, joined by
-    ``; ``, and is NULL for a valid row. Missing values are written ``nan``.
+    ``; ``, and is NULL for a valid row. Missing values are written ``nan``. ``carry``
+    adds columns computed from the raw text (such as validation flags) to the output.
     """
+    carry = carry or []
     k_date = p.missing_as_nan(_field(raw, "FlightDate"))
     k_carrier = p.missing_as_nan(_field(raw, "Reporting_Airline"))
     k_origin = p.missing_as_nan(_field(raw, "Origin"))
     k_dest = p.missing_as_nan(_field(raw, "Dest"))
-    keys = ["_k_date", "_k_carrier", "_k_origin", "_k_dest"]
     with_keys = raw.select(
         "*",
         k_date.alias("_k_date"),
         k_carrier.alias("_k_carrier"),
         k_origin.alias("_k_origin"),
         k_dest.alias("_k_dest"),
+        *carry,
     )
-    keyed = normalize_flights(with_keys, carry=keys)
+    extra = with_keys.columns[len(raw.columns):]
+    keyed = normalize_flights(with_keys, carry=extra)
     checked = (
         keyed.join(_known(airports, "airport_code", "_k_origin"), "_k_origin", "left")
         .join(_known(airports, "airport_code", "_k_dest"), "_k_dest", "left")
@@ -318,6 +325,7 @@ def flag_flight_rows(raw: DataFrame, airports: DataFrame, carriers: DataFrame) -
         *LEG_COLUMNS,
         F.concat_ws(",", "_k_date", "_k_carrier", "_k_origin", "_k_dest").alias("raw_data"),
         F.when(reason != "", reason).alias("rejection_reason"),
+        *extra[4:],
     )
 
 
@@ -455,8 +463,6 @@ def run_airport_load(w: Warehouse, airport_rows: DataFrame, run_ts: Column) -> W
         "rows_loaded", F.col("rows_processed")
     )
     ledger = ledger_entry(w.read("load_runs"), AIRPORT_LOAD_NAME, n, run_ts)
-    from contrail.plans.checks import validate_airports
-
     w.write("airport_validation", validate_airports(airport_candidates(airport_rows)))
     w.write("airport_dim", merged)
     w.write("load_runs", ledger)
@@ -485,15 +491,14 @@ def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str)
     """
     spark = w.spark
     runs = w.read("load_runs")
-    batch = raw.join(new_files(raw, runs), "file_name", "left_semi")
+    batch = spread(raw.join(new_files(raw, runs), "file_name", "left_semi"))
     airports = w.read("airport_dim")
     carriers = w.read("carrier_dim")
-    flagged = flag_flight_rows(batch, airports, carriers)
+    rules = flight_rules(batch)
+    flagged = flag_flight_rows(batch, airports, carriers, carry=rule_flag_columns(rules))
     flagged.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
-    from contrail.plans.checks import validate_flights
-
-    w.write("flight_validation", validate_flights(batch))
+    w.write("flight_validation", report_from_flags(staged, rules))
 
     stored_legs = w.read("flight_legs")
     if w.has("date_dim"):
@@ -651,8 +656,6 @@ def run_weather_load(
     fresh = weather_to_insert(reports, station_map, w.read("airport_dim"), w.read("flight_legs"), stored)
     fresh.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
-    from contrail.plans.checks import validate_weather
-
     w.write("weather_validation", validate_weather(normalize_weather(reports)))
     base = F.coalesce(stored.agg(F.max("observation_id")).scalar(), F.lit(0))
     with_ids = ids_by_partition(staged, base, "observation_id")

@@ -27,16 +27,18 @@ FACT_TABLES = frozenset({"flight_legs", "weather_obs", "rejected_records"})
 class Warehouse:
     """A stack of warehouse roots, newest first; writes go to the newest."""
 
-    def __init__(self, spark: SparkSession, roots: list[str] | str):
+    def __init__(self, spark: SparkSession, roots: list[str] | str, _known: dict | None = None):
         self.spark = spark
         self.roots = [roots] if isinstance(roots, str) else list(roots)
         if not self.roots:
             raise ValueError("a warehouse needs at least one root folder")
-        self._present: dict[str, bool] = {}
+        # Locations found present or absent, shared by every warehouse stacked on this one;
+        # a write through any of them updates it.
+        self._present: dict[str, bool] = {} if _known is None else _known
 
     def on_top(self, root: str) -> Warehouse:
         """A warehouse that writes to ``root`` and reads this one underneath."""
-        return Warehouse(self.spark, [root, *self.roots])
+        return Warehouse(self.spark, [root, *self.roots], self._present)
 
     @property
     def root(self) -> str:
