@@ -94,6 +94,10 @@ def delay_type_breakdown(spark: SparkSession, warehouse: str) -> DataFrame:
     return fl.delay_type_breakdown(_legs(_tables(spark, warehouse)))
 
 
+def delay_by_dep_hour(spark: SparkSession, warehouse: str) -> DataFrame:
+    return fl.delay_by_dep_hour(_legs(_tables(spark, warehouse)))
+
+
 def delay_patterns(spark: SparkSession, warehouse: str) -> DataFrame:
     return ans.delay_patterns(_legs(_tables(spark, warehouse)))
 
@@ -295,6 +299,11 @@ def quarantine_flights(spark: SparkSession, warehouse: str) -> DataFrame:
     return ld.quarantine_flights(raw, airports, carriers)
 
 
+def rejection_reasons(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Quarantine reasons per landed file, over every raw flight row."""
+    return ld.rejection_reasons(quarantine_flights(spark, warehouse))
+
+
 def load_airports(spark: SparkSession, warehouse: str) -> DataFrame:
     base = _tables(spark, warehouse)
     w = base.on_top(scratch_dir(spark, "warehouse"))

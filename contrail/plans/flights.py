@@ -174,6 +174,20 @@ def delay_by_month(legs: DataFrame, carrier: str | None = None, origin: str | No
     ).orderBy("month")
 
 
+def delay_by_dep_hour(legs: DataFrame, carrier: str | None = None, origin: str | None = None) -> DataFrame:
+    """Delay pattern by scheduled departure hour (0-23); legs without a schedule drop out."""
+    from contrail.plans.weather import dep_hour
+
+    per_hour = (
+        filter_legs(legs, carrier=carrier, origin=origin)
+        .select(dep_hour().alias("dep_hour"), "arr_delay", "arr_delay_15", "cancelled")
+        .where(F.col("dep_hour").isNotNull())
+        .groupBy("dep_hour")
+        .agg(m.total_flights(), m.avg_delay(), m.delayed_pct(), m.cancel_rate())
+    )
+    return per_hour.orderBy("dep_hour")
+
+
 def delay_type_breakdown(legs: DataFrame, carrier: str | None = None, origin: str | None = None) -> DataFrame:
     """For each of the five delay causes, late legs it touched (value > 0) and their mean.
 

@@ -340,6 +340,16 @@ def quarantine_flights(raw: DataFrame, airports: DataFrame, carriers: DataFrame)
     return quarantine_rows(flag_flight_rows(raw, airports, carriers))
 
 
+def rejection_reasons(rejected: DataFrame) -> DataFrame:
+    """Per file and kind of failure, how many rejected rows have it (a row can have several)."""
+    reasons = rejected.select("file_name", F.explode(F.split("rejection_reason", "; ")).alias("reason"))
+    return (
+        reasons.groupBy("file_name", F.substring_index("reason", ":", 1).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+        .orderBy("file_name", F.col("rejected_rows").desc(), "reason")
+    )
+
+
 # ---------------------------------------------------------------- inserting legs
 
 
