@@ -32,9 +32,9 @@ class Warehouse:
         self.roots = [roots] if isinstance(roots, str) else list(roots)
         if not self.roots:
             raise ValueError("a warehouse needs at least one root folder")
-        # Locations found present or absent, shared by every warehouse stacked on this one;
-        # a write through any of them updates it.
-        self._present: dict[str, bool] = {} if _known is None else _known
+        # Opened locations (None when absent), shared by every warehouse stacked on this
+        # one, so each location is listed once; a write through any of them resets it.
+        self._present: dict[str, DataFrame | None] = {} if _known is None else _known
 
     def on_top(self, root: str) -> Warehouse:
         """A warehouse that writes to ``root`` and reads this one underneath."""
@@ -47,15 +47,17 @@ class Warehouse:
     def path(self, name: str, root: str | None = None) -> str:
         return f"{(root or self.root).rstrip('/')}/{name}.parquet"
 
-    def _exists(self, path: str) -> bool:
+    def _open(self, path: str) -> DataFrame | None:
         if path not in self._present:
             try:
-                self.spark.read.parquet(path).schema
-                self._present[path] = True
+                self._present[path] = self.spark.read.parquet(path)
             except AnalysisException:
-                self._present[path] = False
+                self._present[path] = None
         return self._present[path]
 
+    def _exists(self, path: str) -> bool:
+        return self._open(path) is not None
+
     def has(self, name: str) -> bool:
         return any(self._exists(self.path(name, r)) for r in self.roots)
 
@@ -66,7 +68,7 @@ class Warehouse:
             raise FileNotFoundError(f"table {name} is in none of {self.roots}")
         if name not in FACT_TABLES:
             paths = paths[:1]
-        frames = [self.spark.read.parquet(p) for p in paths]
+        frames = [self._open(p) for p in paths]
         df = frames[0]
         for other in frames[1:]:
             df = df.unionByName(other, allowMissingColumns=True)
@@ -77,7 +79,7 @@ class Warehouse:
         if name not in FACT_TABLES:
             raise ValueError(f"{name} is rewritten whole, not appended to")
         df.write.mode("append").parquet(self.path(name))
-        self._present[self.path(name)] = True
+        self._present.pop(self.path(name), None)
 
     def write(self, name: str, df: DataFrame) -> None:
         """Write a whole new version of a table into the newest root.
@@ -88,4 +90,4 @@ class Warehouse:
         if name in FACT_TABLES:
             raise ValueError(f"{name} is append-only")
         df.write.mode("errorifexists").parquet(self.path(name))
-        self._present[self.path(name)] = True
+        self._present.pop(self.path(name), None)
