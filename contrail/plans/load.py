@@ -359,11 +359,23 @@ def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
     A row is skipped when a stored leg or an earlier valid row has the same flight
     key; a key with a NULL part never conflicts. Rows an interrupted earlier run
     already inserted (recognized by their source file and row) are skipped too.
+
+    Only stored legs on the batch's flight dates can conflict, so the stored side is
+    first cut to those dates (and, for the retry check, to the batch's files). Both
+    key sets are small and bounded — one row per calendar day or per landed file —
+    so they are broadcast, and a daily load shuffles one day of stored keys rather
+    than the whole history.
     """
-    fresh = rows_to_insert(valid, stored_legs.select(*FLIGHT_KEY), FLIGHT_KEY, FILE_ORDER)
+    dates = valid.select("flight_date").where(F.col("flight_date").isNotNull()).distinct()
+    candidates = stored_legs.select(*FLIGHT_KEY).join(F.broadcast(dates), "flight_date", "left_semi")
+    fresh = rows_to_insert(valid, candidates, FLIGHT_KEY, FILE_ORDER)
     if "source_file" in stored_legs.columns:
-        done = stored_legs.where(F.col("source_file").isNotNull()).select(
-            F.col("source_file").alias("file_name"), F.col("source_row").alias("row_number")
+        files = valid.select(F.col("file_name").alias("source_file")).distinct()
+        done = (
+            stored_legs.select("source_file", "source_row")
+            .where(F.col("source_file").isNotNull())
+            .join(F.broadcast(files), "source_file", "left_semi")
+            .select(F.col("source_file").alias("file_name"), F.col("source_row").alias("row_number"))
         )
         fresh = fresh.join(done, FILE_ORDER, "left_anti")
     return fresh
@@ -530,7 +542,7 @@ def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str)
     with_ids = assign_flight_ids(inserted, staged.select(*FILE_ORDER), stored_legs)
     w.append(
         "flight_legs",
-        with_ids.select(
+        with_ids.sortWithinPartitions("flight_date").select(
             "flight_id",
             *LEG_COLUMNS,
             F.col("file_name").alias("source_file"),
@@ -626,9 +638,12 @@ def weather_to_insert(
         .where(F.col("observation_time").isNotNull())
     )
     firsts = first_per_key(kept, ["airport_code", "observation_time"], ["_file", "_row"], keep_null_keys=False)
-    fresh = firsts.join(
-        stored_obs.select("airport_code", "observation_time"), ["airport_code", "observation_time"], "left_anti"
+    # Only stored reports on the batch's dates can repeat; one row per calendar day.
+    batch_dates = firsts.select("observation_date").distinct()
+    stored = stored_obs.select("airport_code", "observation_time", "observation_date").join(
+        F.broadcast(batch_dates), "observation_date", "left_semi"
     )
+    fresh = firsts.join(stored.drop("observation_date"), ["airport_code", "observation_time"], "left_anti")
     return fresh.select(
         *OBSERVATION_COLUMNS,
         wx.condition("avg_temperature", "precipitation", "avg_visibility").alias("conditions"),
