@@ -36,10 +36,6 @@ def mean_1dp(c: Column | str) -> Column:
     return F.round(F.avg(_col(c).cast(EXACT)), 1).cast("double")
 
 
-def round_1dp(c: Column | str) -> Column:
-    return F.round(_col(c), 1)
-
-
 def count_rows() -> Column:
     return F.count(F.lit(1))
 

@@ -52,11 +52,6 @@ def clean_text(c: Column | str) -> Column:
     return F.when(~is_missing(text, trimmed=False), text)
 
 
-def is_number_text(c: Column | str) -> Column:
-    """True when the stripped text is a plain decimal number."""
-    return strip(c).rlike(NUMBER_PATTERN)
-
-
 def lenient_double(c: Column | str) -> Column:
     """The number in the text as a double; NULL when missing, not numeric, or NaN.
 

@@ -87,24 +87,6 @@ _PARSERS = {
 
 _TYPES = {"date": "date", "text": "string", "int": "int", "clock": "string", "double": "double", "flag": "boolean"}
 
-# Fields of the headerless airport file, in order.
-AIRPORT_FILE_FIELDS = [
-    "id",
-    "airport_name",
-    "city",
-    "country",
-    "airport_code",
-    "icao",
-    "latitude",
-    "longitude",
-    "altitude",
-    "tz_offset",
-    "dst",
-    "timezone",
-    "type",
-    "source",
-]
-
 AIRPORT_COLUMNS = [
     "airport_code",
     "airport_name",
