@@ -133,3 +133,21 @@ def test_weather_load_skips_stored_reports(spark, sf_small):
     stored = base.read("weather_obs").select("airport_code", "observation_time")
     assert fresh.join(stored, ["airport_code", "observation_time"], "left_semi").count() == 0
     assert fresh.select("airport_code", "observation_time").distinct().count() == fresh.count()
+
+
+def test_pipeline_runs_every_step_and_a_rerun_adds_nothing(spark, sf_small):
+    from contrail.plans.pipeline import run_pipeline
+
+    base = Warehouse(spark, sf_small)
+    first = run_pipeline(base, scratch_dir(spark, "run"))
+    files = first.files.collect()
+    assert files and all(f.rows_processed == f.rows_loaded + f.rows_rejected for f in files)
+    assert [r.check_no for r in first.gate.orderBy("check_no").collect()] == list(range(1, 11))
+    after = first.warehouse
+    legs, obs = after.read("flight_legs").count(), after.read("weather_obs").count()
+    assert after.has("weather_hourly") and after.has("date_dim")
+    second = run_pipeline(after, scratch_dir(spark, "run"))
+    assert second.files.count() == 0
+    assert second.weather.count() == 0
+    assert second.warehouse.read("flight_legs").count() == legs
+    assert second.warehouse.read("weather_obs").count() == obs
