@@ -25,9 +25,41 @@ def top_k_per_group(
     return ranked.drop("_rank")
 
 
+# Pages ending within this many rows of the start are served by a top-k sort, which
+# keeps offset + size rows per task; deeper pages locate their start first.
+SHALLOW_PAGE_ROWS = 100_000
+
+
 def page_by_offset(df: DataFrame, order: list[str], size: int, offset: int) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + size`` of ``df`` sorted by ``order``."""
-    return df.orderBy(*order).offset(offset).limit(size)
+    if offset + size <= SHALLOW_PAGE_ROWS or len(order) != 1:
+        return df.orderBy(*order).offset(offset).limit(size)
+    return _deep_page(df, order[0], size, offset)
+
+
+def _deep_page(df: DataFrame, key: str, size: int, offset: int) -> DataFrame:
+    """A deep page by a unique key, without sending the rows before it to one task.
+
+    The keys are range-partitioned; a summary with one row per range (its row count
+    and first key) shows which range holds row ``offset + 1``, and the page is then a
+    short top-k read starting at that range's first key.
+    """
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, 1) * 4
+    ranges = (
+        df.select(key)
+        .repartitionByRange(parts, key)
+        .groupBy(F.spark_partition_id().alias("_range"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("first"))
+    )
+    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: a bounded summary, read on the driver to place the page.
+    summary = ranges.select("first", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")).collect()
+    holding = [r for r in summary if r.start <= offset < r.start + r.n]
+    if not holding:
+        return df.limit(0)
+    first = holding[0]
+    return df.where(F.col(key) >= F.lit(first.first)).orderBy(key).offset(offset - first.start).limit(size)
 
 
 def page_after(df: DataFrame, key: str, size: int, after=None) -> DataFrame:

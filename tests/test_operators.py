@@ -76,3 +76,14 @@ def test_rule_report_counts_every_rule_including_zero(spark):
              Rule("v", "le_100", F.coalesce(F.col("v") > 100, F.lit(False)))]
     out = {(r.column, r.rule): r.failures for r in rule_report(df, rules).collect()}
     assert out == {("v", "not_null"): 1, ("v", "ge_0"): 1, ("v", "le_100"): 0}
+
+
+def test_deep_offset_page_equals_sorted_slice(spark):
+    from contrail.operators import topk
+
+    df = spark.range(0, 300_000, numPartitions=6).select((F.col("id") * 7 % 300_000).alias("key"))
+    page = [r.key for r in topk.page_by_offset(df, ["key"], 1000, 250_000).collect()]
+    assert page == list(range(250_000, 251_000))
+    tail = [r.key for r in topk.page_by_offset(df, ["key"], 1000, 299_500).collect()]
+    assert tail == list(range(299_500, 300_000))
+    assert topk.page_by_offset(df, ["key"], 10, 400_000).count() == 0
