@@ -542,9 +542,14 @@ def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str)
     counts = file_counts(staged)
     w.write("load_runs", record_runs(runs, counts, run_ts))
 
+    # Legs the fact folder holds for this batch's files (a file loads once, so these
+    # are the legs loaded for it, a retry's included).
     appended = spark.read.parquet(w.path("flight_legs"))
-    inserted_per_file = appended.groupBy(F.col("source_file").alias("file_name")).agg(
-        F.count(F.lit(1)).alias("rows_inserted")
+    batch_files = counts.select(F.col("file_name").alias("source_file"))
+    inserted_per_file = (
+        appended.join(F.broadcast(batch_files), "source_file", "left_semi")
+        .groupBy(F.col("source_file").alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("rows_inserted"))
     )
     files = counts.join(inserted_per_file, "file_name", "left").select(
         "file_name",

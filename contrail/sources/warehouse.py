@@ -27,25 +27,40 @@ FACT_TABLES = frozenset({"flight_legs", "weather_obs", "rejected_records"})
 class Warehouse:
     """A stack of warehouse roots, newest first; writes go to the newest."""
 
-    def __init__(self, spark: SparkSession, roots: list[str] | str, _known: dict | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        roots: list[str] | str,
+        _known: dict | None = None,
+        fact_root: str | None = None,
+    ):
         self.spark = spark
         self.roots = [roots] if isinstance(roots, str) else list(roots)
         if not self.roots:
             raise ValueError("a warehouse needs at least one root folder")
+        # When set, fact tables are appended here instead of to the newest root, and
+        # read from here as well as from every root.
+        self.fact_root = fact_root
         # Opened locations (None when absent), shared by every warehouse stacked on this
         # one, so each location is listed once; a write through any of them resets it.
         self._present: dict[str, DataFrame | None] = {} if _known is None else _known
 
     def on_top(self, root: str) -> Warehouse:
         """A warehouse that writes to ``root`` and reads this one underneath."""
-        return Warehouse(self.spark, [root, *self.roots], self._present)
+        return Warehouse(self.spark, [root, *self.roots], self._present, self.fact_root)
+
+    def with_fact_root(self, root: str) -> Warehouse:
+        """This warehouse with fact tables appended to one shared folder, ``root``."""
+        return Warehouse(self.spark, self.roots, self._present, root)
 
     @property
     def root(self) -> str:
         return self.roots[0]
 
     def path(self, name: str, root: str | None = None) -> str:
-        return f"{(root or self.root).rstrip('/')}/{name}.parquet"
+        if root is None:
+            root = self.fact_root if (self.fact_root and name in FACT_TABLES) else self.root
+        return f"{root.rstrip('/')}/{name}.parquet"
 
     def _open(self, path: str) -> DataFrame | None:
         if path not in self._present:
@@ -58,12 +73,18 @@ class Warehouse:
     def _exists(self, path: str) -> bool:
         return self._open(path) is not None
 
+    def _candidates(self, name: str) -> list[str]:
+        roots = list(self.roots)
+        if self.fact_root and name in FACT_TABLES and self.fact_root not in roots:
+            roots = [self.fact_root, *roots]
+        return [self.path(name, r) for r in roots]
+
     def has(self, name: str) -> bool:
-        return any(self._exists(self.path(name, r)) for r in self.roots)
+        return any(self._exists(p) for p in self._candidates(name))
 
     def read(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Read a table, optionally only some columns (pruned at the Parquet scan)."""
-        paths = [self.path(name, r) for r in self.roots if self._exists(self.path(name, r))]
+        paths = [p for p in self._candidates(name) if self._exists(p)]
         if not paths:
             raise FileNotFoundError(f"table {name} is in none of {self.roots}")
         if name not in FACT_TABLES:

@@ -6,7 +6,11 @@ a warehouse layer of its own. The layer only counts once the batch commits it:
 
 * a micro-batch writes its layer under a fresh attempt folder, then records
   ``(batch_id, layer)`` in a small commit table;
-* the warehouse a batch reads is the base plus every committed layer in batch order;
+* legs and rejects go to one shared append-only folder; a retried batch skips the
+  rows an interrupted attempt appended, by their source file and row;
+* every layer holds a full copy of the small rewritable tables (dimensions,
+  calendar, ledger), so a batch reads the base, the shared facts and only the
+  newest committed layer, however many batches came before;
 * a batch whose id is already committed is skipped, so Spark replaying the last
   batch after a restart repeats nothing, and a layer left by a crash before its
   commit is never read.
@@ -52,10 +56,16 @@ class LayerLog:
     def new_layer(self, batch_id: int) -> str:
         return f"{self.root}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
 
+    @property
+    def facts(self) -> str:
+        return f"{self.root}/facts"
+
     def warehouse(self, base: Warehouse) -> Warehouse:
-        w = base
-        for _, layer in self.committed():
-            w = w.on_top(layer)
+        """The base, the shared facts and the newest committed layer."""
+        w = base.with_fact_root(self.facts)
+        committed = self.committed()
+        if committed:
+            w = w.on_top(committed[-1][1])
         return w
 
     def results(self) -> DataFrame:
@@ -77,6 +87,17 @@ RESULT_SCHEMA = T.StructType(
 )
 
 
+# Rewritable tables every layer carries forward, so the newest layer is complete.
+CARRIED_TABLES = ["airport_dim", "carrier_dim", "date_dim", "load_runs"]
+
+
+def carry_forward(w: Warehouse) -> None:
+    """Copy into ``w``'s newest layer every carried table it did not write itself."""
+    for name in CARRIED_TABLES:
+        if not w._exists(w.path(name, w.root)) and w.has(name):
+            w.write(name, w.read(name))
+
+
 def prepare_stream_base(
     base: Warehouse, log: LayerLog, airport_rows: DataFrame, run_ts: Column
 ) -> None:
@@ -84,7 +105,9 @@ def prepare_stream_base(
     if any(batch_id == -1 for batch_id, _ in log.committed()):
         return
     layer = log.new_layer(-1)
-    ld.run_airport_load(base.on_top(layer), airport_rows, run_ts)
+    w = log.warehouse(base).on_top(layer)
+    ld.run_airport_load(w, airport_rows, run_ts)
+    carry_forward(w)
     log.commit(-1, layer)
 
 
@@ -118,6 +141,7 @@ def stream_load_flights(
         ld.run_carrier_build(w, rows, carrier_names, run_ts)
         result = ld.run_flight_load(w, rows, run_ts, f"{layer}/_staged")
         result.files.write.mode("errorifexists").parquet(f"{layer}/load_results.parquet")
+        carry_forward(w)
         log.commit(batch_id, layer)
 
     stream = (
