@@ -23,6 +23,27 @@ from pyspark.sql import DataFrame, SparkSession
 # Append-only fact tables.
 FACT_TABLES = frozenset({"flight_legs", "weather_obs", "rejected_records"})
 
+# Every table a warehouse may hold, raw inputs included.
+WAREHOUSE_TABLES = [
+    "flight_legs",
+    "weather_obs",
+    "rejected_records",
+    "carrier_dim",
+    "airport_dim",
+    "date_dim",
+    "weather_hourly",
+    "load_runs",
+    "flight_rows",
+    "airport_rows",
+    "weather_reports",
+    "carrier_names",
+    "station_map",
+]
+
+# Sort order written inside each fact file, so Parquet row-group statistics let
+# date filters skip row groups.
+FACT_SORT = {"flight_legs": ["flight_date"], "weather_obs": ["observation_date"], "rejected_records": ["file_name"]}
+
 
 class Warehouse:
     """A stack of warehouse roots, newest first; writes go to the newest."""
@@ -112,3 +133,22 @@ class Warehouse:
             raise ValueError(f"{name} is append-only")
         df.write.mode("errorifexists").parquet(self.path(name))
         self._present.pop(self.path(name), None)
+
+
+def compact(w: Warehouse, root: str, tables: list[str] | None = None) -> Warehouse:
+    """Write the current version of every table of ``w`` into the one folder ``root``.
+
+    A warehouse that many load runs stacked up reads each fact table from many
+    folders; the compacted copy reads it from one. The stack itself is left as it
+    is, so readers of it are not disturbed.
+    """
+    target = Warehouse(w.spark, root)
+    for name in tables or WAREHOUSE_TABLES:
+        if not w.has(name):
+            continue
+        df = w.read(name)
+        if name in FACT_SORT:
+            df.sortWithinPartitions(*FACT_SORT[name]).write.mode("errorifexists").parquet(target.path(name))
+        else:
+            df.write.mode("errorifexists").parquet(target.path(name))
+    return Warehouse(w.spark, root)

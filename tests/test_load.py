@@ -151,3 +151,17 @@ def test_pipeline_runs_every_step_and_a_rerun_adds_nothing(spark, sf_small):
     assert second.weather.count() == 0
     assert second.warehouse.read("flight_legs").count() == legs
     assert second.warehouse.read("weather_obs").count() == obs
+
+
+def test_compacted_warehouse_holds_the_same_tables(spark, sf_small):
+    from contrail.plans.pipeline import run_pipeline
+    from contrail.sources.warehouse import compact
+
+    run = run_pipeline(Warehouse(spark, sf_small), scratch_dir(spark, "run"))
+    stacked = run.warehouse
+    flat = compact(stacked, scratch_dir(spark, "compacted"))
+    assert len(flat.roots) == 1
+    for name in ["flight_legs", "weather_obs", "rejected_records", "carrier_dim", "airport_dim", "date_dim", "load_runs"]:
+        a, b = stacked.read(name), flat.read(name)
+        assert a.count() == b.count()
+        assert a.exceptAll(b.select(*a.columns)).count() == 0
