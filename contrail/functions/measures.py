@@ -22,18 +22,30 @@ def percent(part: Column, whole: Column, scale: int) -> Column:
     return F.round(ratio, scale).cast("double")
 
 
-# Exact type for summing measures: six decimals cover every stored measure, and
-# the integer part leaves room for sums over any number of rows.
-EXACT = "decimal(24,6)"
+# Stored measures carry at most two decimals (minutes, tenths of a degree or mph,
+# hundredths of a mile or inch), so sums are kept exactly as whole hundredths in a
+# long: fast to add up, and exact at any row count a long can hold.
+SCALE = 100
+
+
+def hundredths(c: Column | str) -> Column:
+    """A measure as a whole number of hundredths."""
+    return F.round(_col(c) * SCALE).cast("long")
+
+
+def exact_mean(total_hundredths: Column, n: Column, scale: int) -> Column:
+    """total / n / 100 in decimal arithmetic, rounded half away from zero; NULL when n is 0."""
+    ratio = F.try_divide(total_hundredths.cast("decimal(20,0)"), (n * SCALE).cast("decimal(20,0)"))
+    return F.round(ratio, scale).cast("double")
 
 
 def mean_1dp(c: Column | str) -> Column:
     """Mean of the non-null values at 1 decimal; NULL when there is none.
 
-    The sum is exact (decimal), so a mean that falls exactly halfway, such as 52.25,
-    rounds up however the rows were split across tasks.
+    The sum is exact, so a mean that falls exactly halfway, such as 52.25, rounds up
+    however the rows were split across tasks.
     """
-    return F.round(F.avg(_col(c).cast(EXACT)), 1).cast("double")
+    return exact_mean(F.sum(hundredths(c)), F.count(_col(c)), 1)
 
 
 def count_rows() -> Column:
@@ -82,7 +94,7 @@ def partial_flight_sums() -> list[Column]:
     return [
         count_rows().alias("n_flights"),
         count_true("cancelled").alias("n_cancelled"),
-        F.sum(F.col("arr_delay").cast(EXACT)).alias("sum_arr_delay"),
+        F.sum(hundredths("arr_delay")).alias("sum_arr_delay"),
         F.count("arr_delay").alias("n_arr_delay"),
     ]
 
@@ -97,7 +109,5 @@ def merge_flight_sums() -> list[Column]:
 
 
 def avg_delay_from_sums() -> Column:
-    """Mean delay from merged partial sums, at 1 decimal."""
-    return F.round(F.try_divide(F.col("sum_arr_delay"), F.col("n_arr_delay").cast("decimal(20,0)")), 1).cast(
-        "double"
-    )
+    """Mean delay from merged partial sums (hundredths), at 1 decimal."""
+    return exact_mean(F.col("sum_arr_delay"), F.col("n_arr_delay"), 1)

@@ -453,9 +453,9 @@ def weather_summary(obs: DataFrame) -> DataFrame:
     return obs.agg(
         m.count_rows().alias("total_obs"),
         F.count_distinct("airport_code").alias("airports"),
-        F.try_divide(F.sum(F.col("avg_temperature").cast(m.EXACT)).cast("double"), F.count("avg_temperature")).alias(
-            "avg_temp"
-        ),
+        F.try_divide(
+            F.sum(m.hundredths("avg_temperature")).cast("double"), F.count("avg_temperature") * m.SCALE
+        ).alias("avg_temp"),
         m.sum_true(F.col("precipitation") > 0).alias("precip_days"),
         m.sum_true(F.col("snow_depth") > 0).alias("snow_days"),
     )
