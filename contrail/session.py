@@ -8,6 +8,7 @@ executors, so work written there survives the loss of any one executor.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,7 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the shared checkpoint folder, registering it with the SparkContext.
 
     The folder comes from ``spark.checkpoint.dir``. Only when the cluster names none
-    (a laptop or a test) is ``fallback`` used, and the caller must supply it.
+    is ``fallback`` used; in local mode a fresh temporary folder serves instead, and on
+    a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -62,9 +64,12 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
         "spark.checkpoint.dir", None
     )
     folder = configured or fallback
+    if not folder and sc.master.startswith("local"):
+        # One machine: its own temporary folder is shared by every task.
+        folder = tempfile.mkdtemp(prefix="contrail-checkpoints-")
     if not folder:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
+            "spark.checkpoint.dir is not set; name a folder every executor can reach"
         )
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
