@@ -76,8 +76,9 @@ def lenient_flag(c: Column | str) -> Column:
 
 def clock_hhmm(c: Column | str) -> Column:
     """A clock time as four-digit zero-padded ``hhmm`` text (``5`` and ``5.0`` give ``0005``)."""
-    value = lenient_int(c)
-    return F.when(value >= 0, F.lpad(value.cast("string"), 4, "0"))
+    text = lenient_int(c).cast("string")
+    padded = F.when(F.length(text) >= 4, text).otherwise(F.lpad(text, 4, "0"))
+    return F.when(~text.startswith("-"), padded)
 
 
 def exact_date(c: Column | str) -> Column:
