@@ -66,3 +66,27 @@ def test_parsers_follow_their_rules(spark, values):
         assert r.i == expected_int(r.v), r.v
         assert r.c == expected_clock(r.v), r.v
         assert r.f == (expected_int(r.v) not in (None, 0)), r.v
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "b", None]), st.sampled_from([1, 2, None]), st.integers(0, 5)),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_first_per_key_matches_brute_force(spark, rows):
+    from contrail.operators.dedup import first_per_key
+
+    data = [(k1, k2, v, pos) for pos, (k1, k2, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k1 string, k2 int, v int, pos int")
+    got = sorted(r.pos for r in first_per_key(df, ["k1", "k2"], ["pos"]).collect())
+    seen, want = set(), []
+    for k1, k2, v, pos in data:
+        if k1 is None or k2 is None:
+            want.append(pos)
+        elif (k1, k2) not in seen:
+            seen.add((k1, k2))
+            want.append(pos)
+    assert got == sorted(want)
