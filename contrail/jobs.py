@@ -37,6 +37,9 @@ def _legs(w: Warehouse) -> DataFrame:
 
 
 def _hourly(w: Warehouse) -> DataFrame:
+    """The stored hourly weather when a load has written it, else derived from the reports."""
+    if w.has("weather_hourly"):
+        return w.read("weather_hourly")
     return wx.build_weather_hourly(w.read("weather_obs"))
 
 
@@ -163,8 +166,7 @@ def airport_info(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     w = _tables(spark, warehouse)
-    obs = w.read("weather_obs")
-    return fl.table_counts(_legs(w), w.read("carrier_dim"), w.read("airport_dim"), obs, wx.build_weather_hourly(obs))
+    return fl.table_counts(_legs(w), w.read("carrier_dim"), w.read("airport_dim"), w.read("weather_obs"), _hourly(w))
 
 
 def flight_date_range(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -200,7 +202,7 @@ def derive_dep_hour(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def build_weather_hourly(spark: SparkSession, warehouse: str) -> DataFrame:
-    return _hourly(_tables(spark, warehouse))
+    return wx.build_weather_hourly(_tables(spark, warehouse).read("weather_obs"))
 
 
 def origin_weather_flights(spark: SparkSession, warehouse: str) -> DataFrame:

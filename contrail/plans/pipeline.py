@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 
 from contrail.plans import checks as qc
 from contrail.plans import load as ld
-from contrail.plans.weather import build_weather_hourly
 from contrail.session import build_session, ensure_checkpoint_dir
 from contrail.sources.warehouse import Warehouse
 
@@ -62,11 +61,6 @@ def run_pipeline(base: Warehouse, output_root: str, run_ts: Column | None = None
     return PipelineRun(w, flights.files, weather, gate)
 
 
-def hourly_weather(w: Warehouse) -> DataFrame:
-    """The hourly weather table of a warehouse, stored or derived from its reports."""
-    return w.read("weather_hourly") if w.has("weather_hourly") else build_weather_hourly(w.read("weather_obs"))
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="contrail.plans.pipeline", description="Run one whole load.")
     parser.add_argument("--warehouse", action="append", required=True,
