@@ -43,9 +43,30 @@ def derive_dep_hour(legs: DataFrame) -> DataFrame:
     return legs.select("flight_id", dep_hour().alias("dep_hour"))
 
 
-def build_weather_hourly(obs: DataFrame) -> DataFrame:
+def to_local_time(obs: DataFrame, airports: DataFrame) -> DataFrame:
+    """Observations with ``observation_time`` and ``observation_date`` moved from UTC to
+    the airport's own time zone (``airports.timezone``); airports without a zone keep UTC.
+
+    Station reports are timed in UTC while flight schedules are local, so matching
+    them hour by hour is exact only after this shift.
+    """
+    zones = airports.select("airport_code", F.col("timezone").alias("_tz"))
+    local = F.from_utc_timestamp(F.col("observation_time").cast("timestamp"), F.col("_tz")).cast("timestamp_ntz")
+    shifted = obs.join(zones, "airport_code", "left").withColumn(
+        "observation_time", F.when(F.col("_tz").isNotNull(), local).otherwise(F.col("observation_time"))
+    )
+    return shifted.withColumn("observation_date", F.to_date("observation_time")).drop("_tz")
+
+
+def build_weather_hourly(obs: DataFrame, airports: DataFrame | None = None) -> DataFrame:
     """One row per airport and clock hour: mean temperature, wind and visibility at one
-    decimal, the largest precipitation, and the condition label of those values."""
+    decimal, the largest precipitation, and the condition label of those values.
+
+    Hours are those of the stored times. Given ``airports``, reports are first moved to
+    each airport's local time (``to_local_time``).
+    """
+    if airports is not None:
+        obs = to_local_time(obs, airports)
     t = F.col("observation_time")
     hour_start = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
     hourly = obs.groupBy("airport_code", hour_start.alias("observation_hour")).agg(

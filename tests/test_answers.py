@@ -142,3 +142,21 @@ def test_check_constraints_counts_planted_violations(spark):
     assert out[("flight_legs", "fk_origin")] == 0
     assert out[("airport_dim", "pk")] == 1
     assert out[("load_runs", "not_null")] == 0
+
+
+def test_local_time_moves_reports_to_the_airport_zone(spark):
+    import datetime as dt
+
+    from contrail.plans import weather as wx
+
+    # Made-up reports at two airports, one with a zone and one without.
+    obs = spark.createDataFrame(
+        [("ORD", dt.datetime(2025, 1, 1, 5, 30), 20.0, 10.0, 5.0, 0.0),
+         ("XXX", dt.datetime(2025, 1, 1, 5, 30), 20.0, 10.0, 5.0, 0.0)],
+        "airport_code string, observation_time timestamp_ntz, avg_temperature double, avg_visibility double, "
+        "avg_wind_speed double, precipitation double",
+    )
+    airports = spark.createDataFrame([("ORD", "America/Chicago"), ("XXX", None)], "airport_code string, timezone string")
+    rows = {r.airport_code: r for r in wx.build_weather_hourly(obs, airports).collect()}
+    assert rows["ORD"].observation_date == dt.date(2024, 12, 31) and rows["ORD"].hour == 23
+    assert rows["XXX"].observation_date == dt.date(2025, 1, 1) and rows["XXX"].hour == 5
