@@ -495,7 +495,7 @@ def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str)
     """
     spark = w.spark
     runs = w.read("load_runs")
-    batch = spread(raw.join(new_files(raw, runs), "file_name", "left_semi"))
+    batch = spread(raw.join(new_files(raw, runs), "file_name", "left_semi"), FILE_ORDER)
     airports = w.read("airport_dim")
     carriers = w.read("carrier_dim")
     rules = flight_rules(batch)
