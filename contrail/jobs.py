@@ -333,7 +333,9 @@ def load_flights(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def assign_flight_ids(spark: SparkSession, warehouse: str) -> DataFrame:
     result = _flight_load(spark, warehouse)
-    appended = spark.read.parquet(result.warehouse.path("flight_legs"))
+    appended = result.warehouse.location(result.warehouse.path("flight_legs"))
+    if appended is None:
+        return spark.createDataFrame([], "file_name string, row_number int, flight_id bigint")
     return appended.select(
         appended.source_file.alias("file_name"), appended.source_row.alias("row_number"), "flight_id"
     )

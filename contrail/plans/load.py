@@ -343,13 +343,16 @@ def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
     already inserted (recognized by their source file and row) are skipped too.
 
     Only stored legs on the batch's flight dates can conflict, so the stored side is
-    first cut to those dates (and, for the retry check, to the batch's files). Both
-    key sets are small and bounded — one row per calendar day or per landed file —
-    so they are broadcast, and a daily load shuffles one day of stored keys rather
-    than the whole history.
+    first cut to those dates: a literal list, at most one value per calendar day,
+    read from the staged batch. As a filter on the scan it selects the day folders
+    of appended legs and lets Parquet skip row groups of date-ordered files, so a
+    daily load reads and shuffles one day of stored keys rather than the whole
+    history. The retry check is cut to the batch's files (a broadcast set with one
+    row per landed file).
     """
-    dates = valid.select("flight_date").where(F.col("flight_date").isNotNull()).distinct()
-    candidates = stored_legs.select(*FLIGHT_KEY).join(F.broadcast(dates), "flight_date", "left_semi")
+    # One row per calendar day in the batch: a bounded list.
+    days = [r.flight_date for r in valid.select("flight_date").where(F.col("flight_date").isNotNull()).distinct().collect()]
+    candidates = stored_legs.select(*FLIGHT_KEY).where(F.col("flight_date").isin(days))
     fresh = rows_to_insert(valid, candidates, FLIGHT_KEY, FILE_ORDER)
     if "source_file" in stored_legs.columns:
         files = valid.select(F.col("file_name").alias("source_file")).distinct()
@@ -524,7 +527,7 @@ def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str)
     with_ids = assign_flight_ids(inserted, staged.select(*FILE_ORDER), stored_legs)
     w.append(
         "flight_legs",
-        with_ids.sortWithinPartitions("flight_date").select(
+        with_ids.select(
             "flight_id",
             *LEG_COLUMNS,
             F.col("file_name").alias("source_file"),
@@ -544,13 +547,16 @@ def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str)
 
     # Legs the fact folder holds for this batch's files (a file loads once, so these
     # are the legs loaded for it, a retry's included).
-    appended = spark.read.parquet(w.path("flight_legs"))
+    appended = w.location(w.path("flight_legs"))
     batch_files = counts.select(F.col("file_name").alias("source_file"))
-    inserted_per_file = (
-        appended.join(F.broadcast(batch_files), "source_file", "left_semi")
-        .groupBy(F.col("source_file").alias("file_name"))
-        .agg(F.count(F.lit(1)).alias("rows_inserted"))
-    )
+    if appended is None:
+        inserted_per_file = counts.select("file_name", F.lit(0).cast("bigint").alias("rows_inserted"))
+    else:
+        inserted_per_file = (
+            appended.join(F.broadcast(batch_files), "source_file", "left_semi")
+            .groupBy(F.col("source_file").alias("file_name"))
+            .agg(F.count(F.lit(1)).alias("rows_inserted"))
+        )
     files = counts.join(inserted_per_file, "file_name", "left").select(
         "file_name",
         "rows_processed",
@@ -625,12 +631,10 @@ def weather_to_insert(
         .where(F.col("observation_time").isNotNull())
     )
     firsts = first_per_key(kept, ["airport_code", "observation_time"], ["_file", "_row"], keep_null_keys=False)
-    # Only stored reports on the batch's dates can repeat; one row per calendar day.
-    batch_dates = firsts.select("observation_date").distinct()
-    stored = stored_obs.select("airport_code", "observation_time", "observation_date").join(
-        F.broadcast(batch_dates), "observation_date", "left_semi"
-    )
-    fresh = firsts.join(stored.drop("observation_date"), ["airport_code", "observation_time"], "left_anti")
+    # Only stored reports on the batch's dates can repeat; one value per calendar day.
+    days = [r.observation_date for r in firsts.select("observation_date").distinct().collect()]
+    stored = stored_obs.select("airport_code", "observation_time").where(F.col("observation_date").isin(days))
+    fresh = firsts.join(stored, ["airport_code", "observation_time"], "left_anti")
     return fresh.select(
         *OBSERVATION_COLUMNS,
         wx.condition("avg_temperature", "precipitation", "avg_visibility").alias("conditions"),

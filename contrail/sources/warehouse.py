@@ -40,9 +40,9 @@ WAREHOUSE_TABLES = [
     "station_map",
 ]
 
-# Sort order written inside each fact file, so Parquet row-group statistics let
-# date filters skip row groups.
-FACT_SORT = {"flight_legs": ["flight_date"], "weather_obs": ["observation_date"], "rejected_records": ["file_name"]}
+# Fact tables written in one folder per day, so a filter on the day reads only the
+# matching folders.
+FACT_PARTITIONS = {"flight_legs": "flight_date", "weather_obs": "observation_date"}
 
 
 class Warehouse:
@@ -94,6 +94,11 @@ class Warehouse:
     def _exists(self, path: str) -> bool:
         return self._open(path) is not None
 
+    def location(self, path: str) -> DataFrame | None:
+        """The rows stored at one location, or None when it holds no readable table
+        (absent, or only an empty append's marker files)."""
+        return self._open(path)
+
     def _candidates(self, name: str) -> list[str]:
         roots = list(self.roots)
         if self.fact_root and name in FACT_TABLES and self.fact_root not in roots:
@@ -117,10 +122,13 @@ class Warehouse:
         return df.select(*columns) if columns else df
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a fact table in the newest root."""
+        """Append rows to a fact table in the newest root (or the shared fact folder).
+
+        Day-partitioned tables (``FACT_PARTITIONS``) get one file per day per append.
+        """
         if name not in FACT_TABLES:
             raise ValueError(f"{name} is rewritten whole, not appended to")
-        df.write.mode("append").parquet(self.path(name))
+        _write_fact(name, df, self.path(name), "append")
         self._present.pop(self.path(name), None)
 
     def write(self, name: str, df: DataFrame) -> None:
@@ -147,8 +155,16 @@ def compact(w: Warehouse, root: str, tables: list[str] | None = None) -> Warehou
         if not w.has(name):
             continue
         df = w.read(name)
-        if name in FACT_SORT:
-            df.sortWithinPartitions(*FACT_SORT[name]).write.mode("errorifexists").parquet(target.path(name))
+        if name in FACT_TABLES:
+            _write_fact(name, df, target.path(name), "errorifexists")
         else:
             df.write.mode("errorifexists").parquet(target.path(name))
     return Warehouse(w.spark, root)
+
+
+def _write_fact(name: str, df: DataFrame, path: str, mode: str) -> None:
+    day = FACT_PARTITIONS.get(name)
+    if day is None:
+        df.write.mode(mode).parquet(path)
+    else:
+        df.repartition(day).write.mode(mode).partitionBy(day).parquet(path)

@@ -61,3 +61,33 @@ def test_filters_and_columns_reach_the_parquet_scan(spark, sf_small):
     assert "EqualTo(carrier_code,VQ)" in scan and "EqualTo(origin_airport,XGA)" in scan
     read_schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
     assert set(re.findall(r"(\w+):", read_schema)) == {"flight_date", "carrier_code", "origin_airport", "arr_delay", "arr_delay_15"}
+
+
+def test_insert_check_reads_only_the_batch_days(spark, sf_small):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from contrail.plans import load as ld
+    from contrail.session import scratch_dir
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        base = Warehouse(spark, sf_small)
+        run = ld.run_full_flight_load(
+            base.on_top(scratch_dir(spark, "layer")), base.read("flight_rows"), base.read("airport_rows"),
+            base.read("carrier_names"), ld.run_timestamp(), scratch_dir(spark, "staged"), scratch_dir(spark, "layer"),
+        )
+        run.files.collect()
+        legs = run.warehouse.read("flight_legs")
+        # A made-up one-day batch: the stored legs of one November day under a new file name.
+        day = dt.date(2025, 11, 3)
+        batch = legs.where(F.col("flight_date") == day).select(
+            F.lit("new.csv").alias("file_name"), F.lit(0).alias("row_number"), *ld.LEG_COLUMNS
+        )
+        plan = executed_plan(ld.legs_to_insert(batch, legs))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    key_scans = [l for l in plan.splitlines() if "FileScan" in l and "scheduled_dep" in l and "source_file" not in l]
+    assert any("PartitionFilters: [" in l and "2025-11-03" in l.split("PartitionFilters:")[1].split("]")[0] for l in key_scans)
+    assert any("EqualTo(flight_date,2025-11-03)" in l for l in key_scans)
