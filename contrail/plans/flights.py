@@ -10,12 +10,15 @@ optimizer: it broadcasts a side only when its measured size is under
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import calendar
 from contrail.functions import measures as m
 from contrail.operators.topk import page_after, page_by_offset, top_k_per_group
+from contrail.sources.warehouse import month_of
 
 # Sort keys of the carrier ranking, by the name a caller uses.
 CARRIER_SORT_KEYS = {
@@ -59,7 +62,16 @@ def filter_legs(
     if dest:
         legs = legs.where(F.col("dest_airport") == dest)
     if flight_date:
-        legs = legs.where(F.col("flight_date") == F.lit(flight_date).cast("date"))
+        legs = on_date(legs, flight_date)
+    return legs
+
+
+def on_date(legs: DataFrame, flight_date: str) -> DataFrame:
+    """Legs of one date, adding the month predicate that selects partition folders."""
+    day = dt.date.fromisoformat(flight_date)
+    legs = legs.where(F.col("flight_date") == F.lit(day))
+    if "flight_month" in legs.columns:
+        legs = legs.where(F.col("flight_month").isNull() | (F.col("flight_month") == month_of(day)))
     return legs
 
 

@@ -30,7 +30,7 @@ from contrail.plans.checks import flight_rules, report_from_flags, rule_flag_col
 from contrail.operators.ids import ids_by_group_span, ids_by_partition
 from contrail.operators.merge import rows_to_insert, upsert
 from contrail.operators.spread import spread
-from contrail.sources.warehouse import Warehouse
+from contrail.sources.warehouse import Warehouse, month_of
 
 # The unique flight key of the fact table.
 FLIGHT_KEY = ["flight_date", "carrier_code", "flight_number", "origin_airport", "scheduled_dep"]
@@ -335,6 +335,20 @@ def rejection_reasons(rejected: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- inserting legs
 
 
+def on_days(df: DataFrame, day: str, month: str, days: list) -> DataFrame:
+    """Rows of a fact table on the listed days, reading only those months' folders.
+
+    The month predicate selects partition folders of month-partitioned parts (rows
+    of unpartitioned parts have no month and are kept by it); the day predicate
+    reaches the Parquet scan for row-group skipping.
+    """
+    rows = df.where(F.col(day).isin(days))
+    if month in df.columns:
+        months = sorted({month_of(d) for d in days})
+        rows = rows.where(F.col(month).isNull() | F.col(month).isin(months))
+    return rows
+
+
 def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
     """Valid rows that become new legs.
 
@@ -344,15 +358,15 @@ def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
 
     Only stored legs on the batch's flight dates can conflict, so the stored side is
     first cut to those dates: a literal list, at most one value per calendar day,
-    read from the staged batch. As a filter on the scan it selects the day folders
+    read from the staged batch. As a filter on the scan it selects the month folders
     of appended legs and lets Parquet skip row groups of date-ordered files, so a
-    daily load reads and shuffles one day of stored keys rather than the whole
-    history. The retry check is cut to the batch's files (a broadcast set with one
+    daily load reads one month's folders and shuffles one day of stored keys rather
+    than the whole history. The retry check is cut to the batch's files (a broadcast set with one
     row per landed file).
     """
     # One row per calendar day in the batch: a bounded list.
     days = [r.flight_date for r in valid.select("flight_date").where(F.col("flight_date").isNotNull()).distinct().collect()]
-    candidates = stored_legs.select(*FLIGHT_KEY).where(F.col("flight_date").isin(days))
+    candidates = on_days(stored_legs, "flight_date", "flight_month", days).select(*FLIGHT_KEY)
     fresh = rows_to_insert(valid, candidates, FLIGHT_KEY, FILE_ORDER)
     if "source_file" in stored_legs.columns:
         files = valid.select(F.col("file_name").alias("source_file")).distinct()
@@ -633,7 +647,9 @@ def weather_to_insert(
     firsts = first_per_key(kept, ["airport_code", "observation_time"], ["_file", "_row"], keep_null_keys=False)
     # Only stored reports on the batch's dates can repeat; one value per calendar day.
     days = [r.observation_date for r in firsts.select("observation_date").distinct().collect()]
-    stored = stored_obs.select("airport_code", "observation_time").where(F.col("observation_date").isin(days))
+    stored = on_days(stored_obs, "observation_date", "observation_month", days).select(
+        "airport_code", "observation_time"
+    )
     fresh = firsts.join(stored, ["airport_code", "observation_time"], "left_anti")
     return fresh.select(
         *OBSERVATION_COLUMNS,

@@ -20,7 +20,7 @@ from contrail.functions import measures as m
 from contrail.functions import parse
 from contrail.functions import weather as wx
 from contrail.operators.topk import top_k_per_group
-from contrail.plans.flights import code_param
+from contrail.plans.flights import code_param, on_date
 
 HOURLY_MEASURES = ["temperature", "wind_speed", "visibility", "precipitation", "conditions"]
 
@@ -223,7 +223,7 @@ CASCADE_TOP_DAYS = 15
 def cascade_airports(legs: DataFrame, event_date: str | None = None) -> DataFrame:
     """Per date, origins with five or more weather cancellations, the worst fifteen."""
     if event_date:
-        legs = legs.where(F.col("flight_date") == F.lit(event_date).cast("date"))
+        legs = on_date(legs, event_date)
     per = (
         legs.groupBy("flight_date", F.col("origin_airport").alias("airport_code"))
         .agg(

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Append-only fact tables.
 FACT_TABLES = frozenset({"flight_legs", "weather_obs", "rejected_records"})
@@ -40,9 +41,16 @@ WAREHOUSE_TABLES = [
     "station_map",
 ]
 
-# Fact tables written in one folder per day, so a filter on the day reads only the
-# matching folders.
-FACT_PARTITIONS = {"flight_legs": "flight_date", "weather_obs": "observation_date"}
+# Fact tables written in one folder per calendar month: the partition column and the
+# date it is derived from. Month folders keep a load that brings late rows for many
+# days from writing many tiny files, while a filter on the month still selects
+# folders. Readers filtering on the date add the month predicate (``month_of``).
+FACT_PARTITIONS = {"flight_legs": ("flight_month", "flight_date"), "weather_obs": ("observation_month", "observation_date")}
+
+
+def month_of(day) -> str:
+    """The month partition value ('yyyy-MM') of a date."""
+    return f"{day.year:04d}-{day.month:02d}"
 
 
 class Warehouse:
@@ -124,7 +132,8 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a fact table in the newest root (or the shared fact folder).
 
-        Day-partitioned tables (``FACT_PARTITIONS``) get one file per day per append.
+        Month-partitioned tables (``FACT_PARTITIONS``) get one file per month per append,
+        sorted by date so Parquet row-group statistics serve date filters.
         """
         if name not in FACT_TABLES:
             raise ValueError(f"{name} is rewritten whole, not appended to")
@@ -163,8 +172,9 @@ def compact(w: Warehouse, root: str, tables: list[str] | None = None) -> Warehou
 
 
 def _write_fact(name: str, df: DataFrame, path: str, mode: str) -> None:
-    day = FACT_PARTITIONS.get(name)
-    if day is None:
+    if name not in FACT_PARTITIONS:
         df.write.mode(mode).parquet(path)
-    else:
-        df.repartition(day).write.mode(mode).partitionBy(day).parquet(path)
+        return
+    month, day = FACT_PARTITIONS[name]
+    by_month = df.withColumn(month, F.date_format(day, "yyyy-MM"))
+    by_month.repartition(month).sortWithinPartitions(day).write.mode(mode).partitionBy(month).parquet(path)

@@ -162,6 +162,8 @@ def test_compacted_warehouse_holds_the_same_tables(spark, sf_small):
     flat = compact(stacked, scratch_dir(spark, "compacted"))
     assert len(flat.roots) == 1
     for name in ["flight_legs", "weather_obs", "rejected_records", "carrier_dim", "airport_dim", "date_dim", "load_runs"]:
-        a, b = stacked.read(name), flat.read(name)
+        # The month partition column is derived, and rows stored before partitioning lack it.
+        cols = [c for c in stacked.read(name).columns if not c.endswith("_month")]
+        a, b = stacked.read(name).select(*cols), flat.read(name).select(*cols)
         assert a.count() == b.count()
-        assert a.exceptAll(b.select(*a.columns)).count() == 0
+        assert a.exceptAll(b).count() == 0
