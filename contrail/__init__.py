@@ -14,7 +14,9 @@ Layout:
   (first-per-key deduplication, top-k per group, rule reports, JSON answers).
 * ``plans``      the analytics and load jobs themselves, as DataFrame plans.
 * ``streaming``  the incremental, restartable flight load on Structured Streaming.
-* ``jobs``       one ready-to-run entry point per job, taking a warehouse folder.
+* ``jobs``       one ready-to-run entry point per job, taking a warehouse folder;
+  ``python -m contrail JOB WAREHOUSE`` runs one from the command line, and
+  ``python -m contrail.plans.pipeline`` runs a whole load.
 """
 
 __all__ = ["__version__"]
