@@ -242,7 +242,7 @@ def airport_info(
         # Traffic sections only when the airport exists.
         known = airports.where(F.col("airport_code") == code).select("airport_code")
         stats = fl.airport_stats(legs, code).join(known, "airport_code", "left_semi")
-        top = fl.airport_top_carriers(legs, carriers, code)
+        top = fl.airport_top_carriers(legs, carriers, code).join(known, "airport_code", "left_semi")
         return answer(
             [
                 section("airport", found, [F.lit(1)], columns=fl.AIRPORT_COLUMNS),

@@ -160,3 +160,18 @@ def test_local_time_moves_reports_to_the_airport_zone(spark):
     rows = {r.airport_code: r for r in wx.build_weather_hourly(obs, airports).collect()}
     assert rows["ORD"].observation_date == dt.date(2024, 12, 31) and rows["ORD"].hour == 23
     assert rows["XXX"].observation_date == dt.date(2025, 1, 1) and rows["XXX"].hour == 5
+
+
+def test_airport_info_for_an_orphan_origin_is_only_the_error(spark):
+    # Made-up legs from an airport the dimension lacks.
+    legs = spark.createDataFrame(
+        [("QQQ", "ORD", "AA", -5.0, 3.0, False)],
+        "origin_airport string, dest_airport string, carrier_code string, dep_delay double, arr_delay double, cancelled boolean",
+    )
+    airports = spark.createDataFrame(
+        [("ORD", "O'Hare", "Chicago", None, "United States", 41.9, -87.9, 672, "America/Chicago")],
+        "airport_code string, airport_name string, city string, state string, country string, latitude double, "
+        "longitude double, altitude int, timezone string",
+    )
+    carriers = spark.createDataFrame([("AA", "American")], "carrier_code string, carrier_name string")
+    assert items(ans.airport_info(airports, legs, carriers, "qqq")) == {"airport": [{"error": "Airport 'QQQ' not found"}]}
