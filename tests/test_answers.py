@@ -175,3 +175,23 @@ def test_airport_info_for_an_orphan_origin_is_only_the_error(spark):
     )
     carriers = spark.createDataFrame([("AA", "American")], "carrier_code string, carrier_name string")
     assert items(ans.airport_info(airports, legs, carriers, "qqq")) == {"airport": [{"error": "Airport 'QQQ' not found"}]}
+
+
+def test_parameterized_edge_cases(spark, sf_small):
+    w = Warehouse(spark, sf_small)
+    legs, airports = w.read("flight_legs"), w.read("airport_dim")
+    none_late = fl.delay_type_breakdown(legs, carrier="zz").collect()
+    assert [r.delay_type for r in none_late] and len(none_late) == 5
+    assert all(r.flights_affected is None and r.avg_minutes is None for r in none_late)
+    quiet = fl.airport_stats(legs, "zzz").collect()
+    assert len(quiet) == 1 and quiet[0].airport_code == "ZZZ"
+    assert all(quiet[0][c] is None for c in ["departures", "arrivals", "avg_dep_delay", "avg_arr_delay", "cancel_rate"])
+    hub = legs.groupBy("origin_airport").count().orderBy(F.col("count").desc()).first().origin_airport
+    by_code = [r.airport_code for r in fl.airport_search(airports, legs, hub.lower()).collect()]
+    assert hub in by_code
+    name = airports.where(F.col("airport_code") == hub).first().airport_name
+    fragment = name[1:4].upper()
+    found = fl.airport_search(airports, legs, fragment).collect()
+    assert hub in [r.airport_code for r in found] or len(found) == 15
+    wildcard = fl.airport_search(airports, legs, hub[0] + "_" + hub[2]).collect()
+    assert hub in [r.airport_code for r in wildcard] or len(wildcard) == 15
