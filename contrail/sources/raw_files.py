@@ -71,8 +71,9 @@ def _positional_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
 
-def scan_flight_csv(spark: SparkSession, directory: str, max_columns: int = 64) -> DataFrame:
-    """Rows of every ``*.csv`` file in ``directory`` whose name lacks ``airport``.
+def scan_flight_csv(spark: SparkSession, directory: str | list[str], max_columns: int = 64) -> DataFrame:
+    """Rows of every ``*.csv`` file in ``directory`` (a folder, or a list of folders or
+    files) whose name lacks ``airport``.
 
     Returns ``file_name`` (base name), ``row_number`` (0-based data line in its file)
     and the ``FLIGHT_CSV_FIELDS`` as text, bound by each file's own header.

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from contrail.plans import load as ld
+from contrail.sources.raw_files import scan_flight_csv
 from contrail.sources.warehouse import Warehouse
 
 COMMIT_SCHEMA = T.StructType(
@@ -129,13 +130,69 @@ def stream_load_flights(
     Runs until the landed files are processed (``availableNow``); calling it again
     after more files land, or after a crash, continues where it stopped.
     """
+    stream = (
+        spark.readStream.schema(raw_schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing)
+    )
+    return _run(spark, stream, lambda rows: rows, base, output_root, checkpoint, airport_rows, carrier_names, run_ts)
+
+
+def stream_load_flight_csv(
+    spark: SparkSession,
+    landing: str,
+    base: Warehouse,
+    output_root: str,
+    checkpoint: str,
+    airport_rows: DataFrame,
+    carrier_names: DataFrame,
+    run_ts: Column | None = None,
+    files_per_batch: int = 1,
+) -> DataFrame:
+    """Load every headed on-time ``*.csv`` file landed under ``landing``, each once.
+
+    The stream only lists new files (their content is not read by it); each
+    micro-batch reads its files with ``scan_flight_csv``, which binds fields by each
+    file's header and numbers rows in file order, so files may differ in column order.
+    """
+    listing = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .load(landing)
+        .select("path")
+    )
+
+    def rows_of(files: DataFrame) -> DataFrame:
+        # One row per landed file of this micro-batch: a bounded list.
+        paths = sorted(r.path for r in files.collect())
+        return scan_flight_csv(spark, paths)
+
+    return _run(spark, listing, rows_of, base, output_root, checkpoint, airport_rows, carrier_names, run_ts)
+
+
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
+
+def _run(spark, stream, rows_of, base, output_root, checkpoint, airport_rows, carrier_names, run_ts) -> DataFrame:
     run_ts = run_ts if run_ts is not None else ld.run_timestamp()
     log = LayerLog(spark, output_root)
     prepare_stream_base(base, log, airport_rows, run_ts)
 
-    def load_batch(rows: DataFrame, batch_id: int) -> None:
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
         if any(b == batch_id for b, _ in log.committed()):
             return
+        rows = rows_of(batch)
         layer = log.new_layer(batch_id)
         w = log.warehouse(base).on_top(layer)
         ld.run_carrier_build(w, rows, carrier_names, run_ts)
@@ -144,12 +201,6 @@ def stream_load_flights(
         carry_forward(w)
         log.commit(batch_id, layer)
 
-    stream = (
-        spark.readStream.schema(raw_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing)
-    )
     query = (
         stream.writeStream.foreachBatch(load_batch)
         .option("checkpointLocation", checkpoint)

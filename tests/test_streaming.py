@@ -40,3 +40,28 @@ def test_stream_equals_batch_and_restart_repeats_nothing(spark, sf_small):
     assert after.read("flight_legs").count() == legs_after_first
     assert after.read("flight_legs").count() == batch.warehouse.read("flight_legs").count()
     assert after.read("rejected_records").count() == batch.warehouse.read("rejected_records").count()
+
+
+def test_csv_landing_stream_equals_batch(spark, sf_small):
+    import csv
+    import os
+    import tempfile
+
+    from contrail.sources.raw_files import FLIGHT_CSV_FIELDS, scan_flight_csv
+    from contrail.streaming.flight_stream import stream_load_flight_csv
+
+    base = Warehouse(spark, sf_small)
+    raw = base.read("flight_rows").toPandas()
+    landing = tempfile.mkdtemp(prefix="landing-csv-", dir="/tmp")
+    for i, (name, part) in enumerate(sorted(raw.groupby("file_name"), key=lambda kv: kv[0])):
+        fields = FLIGHT_CSV_FIELDS if i % 2 == 0 else FLIGHT_CSV_FIELDS[::-1]
+        part.sort_values("row_number")[fields].to_csv(os.path.join(landing, name), index=False, quoting=csv.QUOTE_ALL)
+    streamed = stream_load_flight_csv(
+        spark, landing, base, scratch_dir(spark, "stream"), scratch_dir(spark, "ckpt"),
+        base.read("airport_rows"), base.read("carrier_names"),
+    )
+    batch = ld.run_full_flight_load(
+        base.on_top(scratch_dir(spark, "layer")), scan_flight_csv(spark, landing), base.read("airport_rows"),
+        base.read("carrier_names"), ld.run_timestamp(), scratch_dir(spark, "staged"), scratch_dir(spark, "layer"),
+    )
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.files.collect())
