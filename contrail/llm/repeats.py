@@ -25,7 +25,7 @@ GRAM = 32
 # Bytes that one task arranges into a suffix array.
 BYTES_AT_ONCE = 2_000_000
 # An anchor with more surroundings than this has its windows compared one by one by Spark.
-MOST_SURROUNDINGS = 500
+MOST_SURROUNDINGS = 4_000
 PLACE_BITS = np.uint64(30)
 
 _random = np.random.default_rng(7)
@@ -114,13 +114,13 @@ def repeated_windows(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
     """Marks each place of the joined texts (each followed by one separator) that starts a
     string of ``length`` bytes which also starts at another place."""
     sizes = np.array([len(t) + 1 for t in texts])
-    joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
+    data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
     ends = np.cumsum(sizes) - 1
-    n = len(joined)
+    n = len(data)
     # Separators are all different and sort before every byte.
-    symbols = joined.astype(np.int64) + len(texts)
+    symbols = data.astype(np.int64) + len(texts)
     symbols[ends] = np.arange(len(texts))
-    plain = joined.astype(np.int64) + 1
+    plain = data.astype(np.int64) + 1
     plain[ends] = 0
     left = np.repeat(ends, sizes) - np.arange(n)
     packed = np.zeros(n, np.int64)
@@ -170,6 +170,10 @@ def repeated_windows(texts: list[bytes], length: int = LENGTH) -> np.ndarray:
     return out
 
 
+def joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    return {name: np.concatenate([x[name] for x in parts]) for name in parts[0]}
+
+
 def spans_of(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """First and last-plus-one places covered by windows at neighbouring starts."""
     first = np.flatnonzero(np.diff(starts, prepend=-2) != 1)
@@ -182,10 +186,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for doc, text in zip(rows["doc"], rows["text"]):
-                found = anchored_runs((text or "").encode("utf-8", "replace"), length)
-                if len(found["start"]):
-                    yield pd.DataFrame({"doc": doc, **found})
+            found = [anchored_runs((x or "").encode("utf-8", "replace"), length) for x in rows["text"]]
+            if found:
+                docs = np.repeat(rows["doc"].to_numpy(), [len(x["start"]) for x in found])
+                yield pd.DataFrame({"doc": docs, **joined(found)})
 
     places = staged(docs.mapInPandas(runs, "doc long, anchor long, content long, start long, end long"), "anchored-runs")
     kinds = places.groupBy("anchor", "content").agg(
@@ -200,12 +204,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
+            out = []
             for text, own in zip(rows["text"], rows["runs"]):
                 data = text.encode("utf-8", "replace")
-                yield pd.DataFrame(
-                    [(r["anchor"], r["content"], r["kinds"], data[r["start"] : r["end"]]) for r in own],
-                    columns=["anchor", "content", "kinds", "data"],
-                )
+                out += [(r["anchor"], r["content"], r["kinds"], data[r["start"] : r["end"]]) for r in own]
+            yield pd.DataFrame(out, columns=["anchor", "content", "kinds", "data"])
 
     around = staged(
         texts.select("text", "runs").mapInPandas(surroundings, "anchor long, content long, kinds long, data binary"),
@@ -229,10 +232,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
+            out = []
             for anchor, content, text in zip(rows["anchor"], rows["content"], rows["data"]):
                 starts = np.arange(len(text) - length + 1)
-                value = StringHashes(np.frombuffer(text, np.uint8)).of(starts, starts + length)
-                yield pd.DataFrame({"anchor": anchor, "content": content, "start": starts, "window": value.view(np.int64)})
+                value = StringHashes(np.frombuffer(text, np.uint8)).of(starts, starts + length).view(np.int64)
+                same = {"anchor": np.full(len(starts), anchor), "content": np.full(len(starts), content)}
+                out.append({**same, "start": starts, "window": value})
+            if out:
+                yield pd.DataFrame(joined(out))
 
     each = around.where(F.col("kinds") > MOST_SURROUNDINGS).mapInPandas(
         windows, "anchor long, content long, start long, window long"
@@ -273,8 +280,8 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 out.append((doc_id, len(data), int(gone.sum()), pieces, data[~gone].tobytes()))
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]).astype({"doc_id": "Int64"})
 
-    joined = docs.join(spans, "doc", "left").select("doc_id", "text", "spans")
-    return joined.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    with_spans = docs.join(spans, "doc", "left").select("doc_id", "text", "spans")
+    return with_spans.mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
