@@ -170,13 +170,16 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for rows in batches:
+            found, names = [], []
             for text in rows["text"]:
                 elements = shingles(text, words)
                 node = set_name(elements)
                 if len(elements) and node not in seen:
                     seen.add(node)
-                    found = index_keys(elements, percent).view(np.int64)
-                    yield pd.DataFrame({"key": found, "node": node})
+                    found.append(index_keys(elements, percent).view(np.int64))
+                    names.append(node)
+            if found:
+                yield pd.DataFrame({"key": np.concatenate(found), "node": np.repeat(names, list(map(len, found)))})
 
     # Under each key the smallest node leads; the others are compared with it first.
     order = Window.partitionBy("key").orderBy("node")
