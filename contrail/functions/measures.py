@@ -22,21 +22,17 @@ def percent(part: Column, whole: Column, scale: int) -> Column:
     return F.round(ratio, scale).cast("double")
 
 
-# Stored measures carry at most two decimals (minutes, tenths of a degree or mph,
-# hundredths of a mile or inch), so sums are kept exactly as whole hundredths in a
-# long: fast to add up, and exact at any row count a long can hold.
-SCALE = 100
+def exact(c: Column | str) -> Column:
+    """A measure as a decimal, so that sums do not depend on the order of the rows.
 
-
-def hundredths(c: Column | str) -> Column:
-    """A measure as a whole number of hundredths."""
-    return F.round(_col(c) * SCALE).cast("long")
+    Values that do not fit (from 1e12 on) are no measures and count as missing.
+    """
+    return _col(c).try_cast("decimal(18,6)")
 
 
-def exact_mean(total_hundredths: Column, n: Column, scale: int) -> Column:
-    """total / n / 100 in decimal arithmetic, rounded half away from zero; NULL when n is 0."""
-    ratio = F.try_divide(total_hundredths.cast("decimal(20,0)"), (n * SCALE).cast("decimal(20,0)"))
-    return F.round(ratio, scale).cast("double")
+def exact_mean(total: Column, n: Column, scale: int) -> Column:
+    """total / n rounded half away from zero; NULL when n is 0."""
+    return F.round(F.try_divide(total, n.cast("decimal(20,0)")), scale).cast("double")
 
 
 def mean_1dp(c: Column | str) -> Column:
@@ -45,7 +41,7 @@ def mean_1dp(c: Column | str) -> Column:
     The sum is exact, so a mean that falls exactly halfway, such as 52.25, rounds up
     however the rows were split across tasks.
     """
-    return exact_mean(F.sum(hundredths(c)), F.count(_col(c)), 1)
+    return exact_mean(F.sum(exact(c)), F.count(exact(c)), 1)
 
 
 def count_rows() -> Column:
@@ -94,8 +90,8 @@ def partial_flight_sums() -> list[Column]:
     return [
         count_rows().alias("n_flights"),
         count_true("cancelled").alias("n_cancelled"),
-        F.sum(hundredths("arr_delay")).alias("sum_arr_delay"),
-        F.count("arr_delay").alias("n_arr_delay"),
+        F.sum(exact("arr_delay")).alias("sum_arr_delay"),
+        F.count(exact("arr_delay")).alias("n_arr_delay"),
     ]
 
 
@@ -109,5 +105,5 @@ def merge_flight_sums() -> list[Column]:
 
 
 def avg_delay_from_sums() -> Column:
-    """Mean delay from merged partial sums (hundredths), at 1 decimal."""
+    """Mean delay from merged partial sums, at 1 decimal."""
     return exact_mean(F.col("sum_arr_delay"), F.col("n_arr_delay"), 1)

@@ -53,13 +53,14 @@ def clean_text(c: Column | str) -> Column:
 
 
 def lenient_double(c: Column | str) -> Column:
-    """The number in the text as a double; NULL when missing, not numeric, or NaN.
+    """The number in the text as a double; NULL when missing, not numeric, NaN or beyond a double.
 
     Only text matching ``NUMBER_PATTERN`` (which excludes NaN and infinities) reaches
     the cast, so the cast never takes its slow failure path on junk or empty text.
     """
     text = strip(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``df`` repartitioned when it has fewer partitions than the session's default
-    parallelism, else ``df`` unchanged.
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` hashed on ``keys``, columns that are unique together.
 
     A batch stored as a few large row groups is read by a few tasks however many
     cores there are; costly per-row work after the read (parsing raw text) then runs
-    on those few. On a large input, which arrives in many splits, this does nothing.
-
-    With ``keys`` (columns that are unique together) rows are hashed on them, which
-    is as even as round-robin and needs no local sort to be repeatable on a retry.
+    on those few. Hashing is as even as round-robin and repeatable on a retry; the
+    number of partitions is the session's for shuffles, at every size of input.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism, *keys) if keys else df.repartition(parallelism)
+    return df.repartition(*keys)

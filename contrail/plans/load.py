@@ -180,7 +180,8 @@ def airport_candidates(airport_rows: DataFrame) -> DataFrame:
     rows = airport_rows.where(
         F.col("airport_code").isNotNull() & (F.col("airport_code") != "\\N") & (F.length("airport_code") == 3)
     ).withColumn("_id", p.lenient_double("id"))
-    return first_per_key(rows, ["airport_code"], ["_id", "id"]).drop("_id")
+    rows = rows.withColumn("_no_number", F.col("_id").isNull())
+    return first_per_key(rows, ["airport_code"], ["_no_number", "_id", "id"]).drop("_id", "_no_number")
 
 
 def clean_airports(candidates: DataFrame) -> DataFrame:
@@ -591,6 +592,9 @@ def report_order(reports: DataFrame) -> DataFrame:
     )
 
 
+REPORT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
+
+
 def normalize_weather(reports: DataFrame) -> DataFrame:
     """Typed observations from raw station reports; reports without a time are dropped.
 
@@ -603,7 +607,8 @@ def normalize_weather(reports: DataFrame) -> DataFrame:
     return kept.select(
         "airport_code",
         F.substring_index(valid, " ", 1).try_cast("date").alias("observation_date"),
-        F.try_to_timestamp(valid, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz").alias("observation_time"),
+        # Without a zone on the way, so the session's zone cannot shift it.
+        F.when(valid.rlike(REPORT_TIME), valid).try_cast("timestamp_ntz").alias("observation_time"),
         p.lenient_double("tmpf").alias("avg_temperature"),
         F.round(p.lenient_double("sknt") * F.lit(wx.KNOTS_TO_MPH), 1).alias("avg_wind_speed"),
         p.lenient_double("vsby").alias("avg_visibility"),

@@ -252,7 +252,7 @@ def cascade_hourly_weather(airports_hit: DataFrame, hourly: DataFrame) -> DataFr
     return rows.select(
         F.col("observation_date").alias("flight_date"),
         "airport_code",
-        F.date_format("observation_hour", "yyyy-MM-dd HH:mm:ss").alias("hour"),
+        F.col("observation_hour").cast("timestamp_ntz").cast("string").alias("hour"),
         "temperature",
         "wind_speed",
         "visibility",

@@ -67,16 +67,21 @@ AIRPORT_FILE_FIELDS = [
 ]
 
 
+# A field that every flight file has, by which header lines are found.
+HEADER_FIELD = "FlightDate"
+
+
 def _positional_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
 
-def scan_flight_csv(spark: SparkSession, directory: str | list[str], max_columns: int = 64) -> DataFrame:
+def scan_flight_csv(spark: SparkSession, directory: str | list[str], columns: list[str] | None = None) -> DataFrame:
     """Rows of every ``*.csv`` file in ``directory`` (a folder, or a list of folders or
     files) whose name lacks ``airport``.
 
     Returns ``file_name`` (base name), ``row_number`` (0-based data line in its file)
-    and the ``FLIGHT_CSV_FIELDS`` as text, bound by each file's own header.
+    and the ``FLIGHT_CSV_FIELDS`` (or only those in ``columns``) as text, bound by each
+    file's own header. Files may have any number of fields.
 
     The files are read headerless and split as usual, in two passes:
 
@@ -90,51 +95,57 @@ def scan_flight_csv(spark: SparkSession, directory: str | list[str], max_columns
     small per-split and per-file tables are joined back, so no task ever holds a
     whole file.
     """
+    wanted = columns or FLIGHT_CSV_FIELDS
+    # The widest header says how many positions a line can have.
+    headers = spark.read.option("pathGlobFilter", "*.csv").text(directory).where(F.col("value").contains(HEADER_FIELD))
+    width = headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
     reader = (
-        spark.read.schema(_positional_schema(max_columns))
+        spark.read.schema(_positional_schema(width))
+        .option("maxColumns", width + 1)
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("pathGlobFilter", "*.csv")
     )
-    values = [F.col(f"_c{i}") for i in range(max_columns)]
+    values = [F.col(f"_c{i}") for i in range(width)]
     lines = (
         reader.csv(directory)
         .select(
             F.array(*values).alias("_v"),
             F.col("_metadata.file_name").alias("_file"),
+            F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_line"),
         )
         .where(~F.lower(F.col("_file")).contains("airport"))
     )
-    splits = lines.groupBy("_file", "_block").agg(
+    splits = lines.groupBy("_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_line").alias("_first_line"),
         F.min_by("_v", "_line").alias("_head"),
     )
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    first_split = Window.partitionBy("_file").orderBy("_block")
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    first_split = Window.partitionBy("_path").orderBy("_block")
     layout = splits.select(
-        "_file",
+        "_path",
         "_block",
         "_first_line",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
         F.first("_head").over(first_split).alias("_header"),
     ).select(
-        "_file",
+        "_path",
         "_block",
         "_first_line",
         "_offset",
-        *[F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(FLIGHT_CSV_FIELDS)],
+        *[F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(wanted)],
     )
-    positioned = lines.join(layout, ["_file", "_block"]).withColumn(
+    positioned = lines.join(layout, ["_path", "_block"]).withColumn(
         "_pos", F.col("_offset") + F.col("_line") - F.col("_first_line")
     )
     fields = [
         F.when(F.col(f"_p{i}") > 0, F.element_at("_v", F.col(f"_p{i}"))).alias(name)
-        for i, name in enumerate(FLIGHT_CSV_FIELDS)
+        for i, name in enumerate(wanted)
     ]
     return positioned.where(F.col("_pos") > 0).select(
         F.col("_file").alias("file_name"),

@@ -177,4 +177,4 @@ def _write_fact(name: str, df: DataFrame, path: str, mode: str) -> None:
         return
     month, day = FACT_PARTITIONS[name]
     by_month = df.withColumn(month, F.date_format(day, "yyyy-MM"))
-    by_month.repartition(month).sortWithinPartitions(day).write.mode(mode).partitionBy(month).parquet(path)
+    by_month.hint("rebalance", month).sortWithinPartitions(day).write.mode(mode).partitionBy(month).parquet(path)
