@@ -502,7 +502,35 @@ def run_carrier_build(w: Warehouse, raw: DataFrame, carrier_names: DataFrame, ru
     return w
 
 
-def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str) -> FlightLoadResult:
+def with_earlier_parts(
+    runs: DataFrame, counts: DataFrame, done: DataFrame, earlier: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ledger and per-file counts of a batch, for files whose first parts came in earlier batches.
+
+    Counts become those of the whole file so far. So does the ledger's processed count,
+    unless the file's entry is from before the first batch (``done``).
+    """
+    names = ["rows_processed", "rows_rejected", "rows_loaded"]
+    before = earlier.join(counts.select("file_name"), "file_name", "left_semi").select("file_name", *names)
+    total = counts.unionByName(before).groupBy("file_name").agg(*[F.sum(c).alias(c) for c in names])
+    own = before.join(done.where("source = 'flights'").select("file_name"), "file_name", "left_anti")
+    grown = total.join(own.select("file_name"), "file_name", "left_semi").select(
+        "file_name", F.lit("flights").alias("source"), F.col("rows_processed").cast("int").alias("_so_far")
+    )
+    ledger = runs.join(grown, ["file_name", "source"], "left").withColumn(
+        "rows_processed", F.coalesce("_so_far", "rows_processed")
+    )
+    return ledger.drop("_so_far"), total
+
+
+def run_flight_load(
+    w: Warehouse,
+    raw: DataFrame,
+    run_ts: Column,
+    staging: str,
+    done: DataFrame | None = None,
+    earlier: DataFrame | None = None,
+) -> FlightLoadResult:
     """Load the raw rows of files not yet completed into the warehouse ``w``.
 
     The batch is flagged once and written to ``staging`` (a folder in the shared
@@ -510,10 +538,13 @@ def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str)
     re-parsing the raw text, and a lost executor costs only a re-read. Writes happen
     in the order calendar, legs, rejects, ledger: a crash before the ledger leaves
     the files unfinished, and the retry skips the legs and rejects already written.
+
+    A load that gets its files in parts over several batches passes ``done``, the ledger
+    before the first batch, and ``earlier``, the per-file counts of the batches so far.
     """
     spark = w.spark
     runs = w.read("load_runs")
-    batch = spread(raw.join(new_files(raw, runs), "file_name", "left_semi"), FILE_ORDER)
+    batch = spread(raw.join(new_files(raw, runs if done is None else done), "file_name", "left_semi"), FILE_ORDER)
     airports = w.read("airport_dim")
     carriers = w.read("carrier_dim")
     rules = flight_rules(batch)
@@ -558,6 +589,8 @@ def run_flight_load(w: Warehouse, raw: DataFrame, run_ts: Column, staging: str)
     w.append("rejected_records", rejects)
 
     counts = file_counts(staged)
+    if done is not None and earlier is not None:
+        runs, counts = with_earlier_parts(runs, counts, done, earlier)
     w.write("load_runs", record_runs(runs, counts, run_ts))
 
     # Legs the fact folder holds for this batch's files (a file loads once, so these

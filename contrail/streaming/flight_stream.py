@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.plans import load as ld
@@ -70,11 +71,12 @@ class LayerLog:
         return w
 
     def results(self) -> DataFrame:
-        """Per-file load counts of every committed batch."""
+        """Load counts of each file over all committed batches; those of a later batch include the earlier ones."""
         layers = [layer for batch_id, layer in self.committed() if batch_id >= 0]
         if not layers:
             return self.spark.createDataFrame([], RESULT_SCHEMA)
-        return self.spark.read.schema(RESULT_SCHEMA).parquet(*[f"{l}/load_results.parquet" for l in layers])
+        batches = self.spark.read.schema(RESULT_SCHEMA).parquet(*[f"{l}/load_results.parquet" for l in layers])
+        return batches.groupBy("file_name").agg(*[F.max(c).alias(c) for c in RESULT_SCHEMA.names[1:]])
 
 
 RESULT_SCHEMA = T.StructType(
@@ -196,7 +198,10 @@ def _run(spark, stream, rows_of, base, output_root, checkpoint, airport_rows, ca
         layer = log.new_layer(batch_id)
         w = log.warehouse(base).on_top(layer)
         ld.run_carrier_build(w, rows, carrier_names, run_ts)
-        result = ld.run_flight_load(w, rows, run_ts, f"{layer}/_staged")
+        # A file may land in parts, so only the ledger before the stream tells which are done.
+        result = ld.run_flight_load(
+            w, rows, run_ts, f"{layer}/_staged", done=base.read("load_runs"), earlier=log.results()
+        )
         result.files.write.mode("errorifexists").parquet(f"{layer}/load_results.parquet")
         carry_forward(w)
         log.commit(batch_id, layer)

@@ -65,3 +65,36 @@ def test_csv_landing_stream_equals_batch(spark, sf_small):
         base.read("carrier_names"), ld.run_timestamp(), scratch_dir(spark, "staged"), scratch_dir(spark, "layer"),
     )
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.files.collect())
+
+
+def test_file_landed_in_parts_loads_whole(spark, sf_small):
+    base = Warehouse(spark, sf_small)
+    new = ld.new_files(base.read("flight_rows"), base.read("load_runs"))
+    raw = base.read("flight_rows").join(new, "file_name", "left_semi").select(*base.read("flight_rows").columns)
+    landing, out_root = scratch_dir(spark, "landing"), scratch_dir(spark, "stream")
+    raw.repartition(2, "row_number").write.parquet(landing)
+    streamed = stream_load_flights(
+        spark, landing, raw.schema, base, out_root, scratch_dir(spark, "stream-ckpt"),
+        base.read("airport_rows"), base.read("carrier_names"),
+    ).collect()
+    landed = {r["file_name"]: r["count"] for r in raw.groupBy("file_name").count().collect()}
+    assert landed and {r.file_name: r.rows_processed for r in streamed} == landed
+    ledger = committed_warehouse(spark, base, out_root).read("load_runs").where("source = 'flights'").collect()
+    assert {r.file_name: r.rows_loaded for r in ledger if r.file_name in landed} == {
+        r.file_name: r.rows_loaded for r in streamed
+    }
+    assert all(r.rows_loaded + r.rows_rejected == r.rows_processed for r in streamed)
+
+
+def test_counts_of_file_parts_add_up(spark):
+    counts = "file_name string, rows_processed long, rows_rejected long, rows_loaded long"
+    now = spark.createDataFrame([("new", 5, 1, 4), ("old", 3, 0, 3), ("first", 2, 0, 2)], counts)
+    earlier = spark.createDataFrame([("new", 7, 2, 5), ("old", 1, 1, 0), ("other", 9, 9, 0)], counts)
+    runs = spark.createDataFrame(
+        [("new", "flights", 7), ("old", "flights", None), ("other", "flights", 9)],
+        "file_name string, source string, rows_processed int",
+    )
+    done = runs.where("file_name = 'old'")
+    ledger, total = ld.with_earlier_parts(runs, now, done, earlier)
+    assert {tuple(r) for r in total.collect()} == {("new", 12, 3, 9), ("old", 4, 1, 3), ("first", 2, 0, 2)}
+    assert {(r.file_name, r.rows_processed) for r in ledger.collect()} == {("new", 12), ("old", None), ("other", 9)}
