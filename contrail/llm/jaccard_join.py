@@ -155,37 +155,37 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     """
     docs = docs.select("doc_id", "text")
 
-    def sizes(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingles(x, words) for x in rows["text"]]
-        return pd.DataFrame(
-            {
-                "doc_id": rows["doc_id"].astype("Int64"),
-                "n_shingles": list(map(len, sets)),
-                "node": pd.array([set_name(s) if len(s) else None for s in sets], "Int64"),
-            }
-        )
-
-    nodes = staged(_per_text(docs, sizes, "doc_id long, n_shingles long, node long"), "shingle-sets")
-
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for rows in batches:
-            found, names = [], []
-            for text in rows["text"]:
-                elements = shingles(text, words)
-                node = set_name(elements)
-                if len(elements) and node not in seen:
-                    seen.add(node)
-                    found.append(index_keys(elements, percent).view(np.int64))
-                    names.append(node)
-            if found:
-                yield pd.DataFrame({"key": np.concatenate(found), "node": np.repeat(names, list(map(len, found)))})
-
-    # Under each key the smallest node leads; the others are compared with it first.
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                rows = batch.iloc[start : start + 500]
+                sets = [shingles(x, words) for x in rows["text"]]
+                names = [set_name(s) if len(s) else None for s in sets]
+                own = pd.DataFrame(
+                    {"node": pd.array(names, "Int64"), "doc_id": rows["doc_id"].astype("Int64").array}
+                )
+                own["n_shingles"] = pd.array(list(map(len, sets)), "Int64")
+                own["key"] = pd.util.hash_pandas_object(own[["node", "doc_id"]], index=False).to_numpy().view(np.int64)
+                yield own[["key", "node", "doc_id", "n_shingles"]]
+                fresh = {node: s for node, s in zip(names, sets) if node is not None and node not in seen}
+                seen.update(fresh)
+                if fresh:
+                    found = [index_keys(s, percent).view(np.int64) for s in fresh.values()]
+                    keys = pd.DataFrame({"key": np.concatenate(found), "node": np.repeat([*fresh], list(map(len, found)))})
+                    none = pd.Series(pd.NA, keys.index, "Int64")
+                    yield keys.assign(doc_id=none, n_shingles=none)
+
+    # One reading of the texts gives a row for each document, under a key of its own, and
+    # the rows of the index. Under each key the smallest node leads; the others are
+    # compared with it first.
     order = Window.partitionBy("key").orderBy("node")
-    index = docs.select("text").mapInPandas(keys, "key long, node long")
-    led = index.withColumn("leader", F.first("node").over(order)).where(F.col("node") != F.col("leader"))
-    led = staged(led, "index-keys")
+    index = docs.mapInPandas(rows_of, "key long, node long, doc_id long, n_shingles long")
+    of_document = F.col("n_shingles").isNotNull()
+    index = index.withColumn("leader", F.first("node").over(order)).where(of_document | (F.col("node") != F.col("leader")))
+    index = staged(index, "index-keys")
+    nodes = index.where(of_document).select("doc_id", "n_shingles", "node")
+    led = index.where(~of_document).select("key", "node", "leader")
     pairs = staged(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
 
     def elements_of(rows: pd.DataFrame) -> pd.DataFrame:
