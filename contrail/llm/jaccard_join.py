@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.groups import connected_groups
@@ -29,7 +29,8 @@ CUTS = 4
 # For the cost of an index: what a chance match costs against a row, and the share of a
 # text that may come from passages which many documents have.
 MATCH_COST, COMMON_SHARE = 100.0, 0.5
-PROFILE = 64
+# Bits of the sketch that bounds how far two sets differ.
+SKETCH_BITS = 1024
 REMEMBERED_WORDS = 500_000
 
 
@@ -145,6 +146,15 @@ def set_name(elements: np.ndarray) -> int:
     return int(xxhash.xxh3_64_intdigest(elements.tobytes()) >> 1)
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """Bits that each element of a set flips one of.
+
+    The sketches of two sets differ in at most as many bits as the sets in elements.
+    """
+    flips = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(int), minlength=SKETCH_BITS) & 1
+    return np.packbits(flips.astype(bool)).view(np.int64)
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each document.
 
@@ -190,13 +200,19 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
 
     def elements_of(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [shingles(x, words) for x in rows["text"]]
-        profiles = [np.bincount((s >> np.uint64(58)).astype(int), minlength=PROFILE) for s in sets]
-        return pd.DataFrame({"node": rows["node"], "elements": [s.view(np.int64) for s in sets], "profile": profiles})
+        return pd.DataFrame(
+            {
+                "node": rows["node"],
+                "elements": [s.view(np.int64) for s in sets],
+                "n": list(map(len, sets)),
+                "sketch": list(map(parity_sketch, sets)),
+            }
+        )
 
     met = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     first = nodes.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = docs.join(met.join(first, "node"), "doc_id").select("node", "text").dropDuplicates(["node"])
-    sets = staged(_per_text(texts, elements_of, "node long, elements array<long>, profile array<int>"), "compared-sets")
+    sets = staged(_per_text(texts, elements_of, "node long, elements array<long>, n int, sketch array<long>"), "compared-sets")
 
     def linked(some: DataFrame) -> DataFrame:
         one = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
@@ -209,22 +225,22 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     links = staged(linked(pairs), "links")
     groups = staged(connected_groups(links), "groups")
     # Rows under one key that are still in different groups are compared with each other,
-    # unless the sizes of 64 parts of their sets already differ too much.
+    # unless their sketches show that they differ too much.
     named = led.join(groups, led["node"] == groups["id"], "left").select(
         "key", "node", F.coalesce("group_id", "node").alias("grp")
     )
     split = named.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-    rest = named.join(split.select("key"), "key").join(sets.select("node", "profile"), "node")
+    rest = named.join(split.select("key"), "key").join(sets.select("node", "n", "sketch"), "node")
     rest = staged(rest, "still-apart")
     one, two = rest.alias("one"), rest.alias("two")
-    apart = F.aggregate(
-        F.zip_with("one.profile", "two.profile", lambda a, b: F.abs(a - b)), F.lit(0), lambda total, x: total + x
-    )
-    united = F.aggregate(
-        F.zip_with("one.profile", "two.profile", lambda a, b: a + b), F.lit(0), lambda total, x: total + x
-    )
+
+    def may_link(words: int) -> Column:
+        """Whether the first words of the sketches leave it open that the sets are similar."""
+        apart = [F.bit_count(F.get("one.sketch", F.lit(i)).bitwiseXOR(F.get("two.sketch", F.lit(i)))) for i in range(words)]
+        return (100 + percent) * sum(apart[1:], apart[0]) <= (100 - percent) * (F.col("one.n") + F.col("two.n"))
+
     near = (F.col("one.key") == F.col("two.key")) & (F.col("one.grp") < F.col("two.grp"))
-    near = near & ((100 + percent) * apart <= (100 - percent) * united)
+    near = near & may_link(4) & may_link(SKETCH_BITS // 64)
     more = one.join(two, near).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
     more = staged(linked(more), "links")
     if not more.isEmpty():
