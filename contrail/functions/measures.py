@@ -31,8 +31,11 @@ def exact(c: Column | str) -> Column:
 
 
 def exact_mean(total: Column, n: Column, scale: int) -> Column:
-    """total / n rounded half away from zero; NULL when n is 0."""
-    return F.round(F.try_divide(total, n.cast("decimal(20,0)")), scale).cast("double")
+    """total / n rounded half away from zero; NULL when n is 0.
+
+    Sums of sums come wider than they need to be, which would cost the quotient its decimals.
+    """
+    return F.round(F.try_divide(total.cast("decimal(28,6)"), n.cast("decimal(20,0)")), scale).cast("double")
 
 
 def mean_1dp(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ filter, no search text); the functions in ``contrail.plans`` take the parameters
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
@@ -77,9 +77,12 @@ def carrier_reports_json(spark: SparkSession, warehouse: str) -> DataFrame:
     """Builds every carrier's report, writes them as JSON lines, and returns them."""
     w = _tables(spark, warehouse)
     reports = ans.carrier_reports(_legs(w), w.read("carrier_dim"))
-    path = scratch_dir(spark, "carrier-reports")
-    ans.write_reports(reports, path)
-    return reports
+    written = ans.write_reports(reports, scratch_dir(spark, "carrier-reports"))
+    return written.select(F.get_json_object("report", "$.carrier.carrier_code").alias("carrier_code"), "report")
+
+
+def cancellation_causes(spark: SparkSession, warehouse: str) -> DataFrame:
+    return fl.cancellation_causes(_legs(_tables(spark, warehouse)))
 
 
 # ---------------------------------------------------------------- delays
@@ -161,6 +164,20 @@ def airport_info(spark: SparkSession, warehouse: str) -> DataFrame:
     return ans.airport_info(w.read("airport_dim"), _legs(w), w.read("carrier_dim"))
 
 
+def route_airport_reports_json(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Builds the report of every route and airport, writes them as JSON lines, and returns them."""
+    w = _tables(spark, warehouse)
+    reports = ans.route_airport_reports(_legs(w), w.read("carrier_dim"), w.read("airport_dim"))
+    written = ans.write_reports(reports, scratch_dir(spark, "route-airport-reports"))
+    origin = F.get_json_object("report", "$.origin")
+    return written.select(
+        F.when(origin.isNotNull(), "route").otherwise("airport").alias("kind"),
+        F.coalesce(origin, F.get_json_object("report", "$.airport.airport_code")).alias("airport_code"),
+        F.get_json_object("report", "$.destination").alias("dest_airport"),
+        "report",
+    )
+
+
 # ---------------------------------------------------------------- health
 
 
@@ -240,6 +257,11 @@ def weather_impact(spark: SparkSession, warehouse: str) -> DataFrame:
     return ans.weather_impact(_legs(w), _hourly(w))
 
 
+def weather_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    return wx.weather_coverage(w.read("station_map"), _legs(w), _hourly(w))
+
+
 def cascade_airports(spark: SparkSession, warehouse: str) -> DataFrame:
     return wx.cascade_airports(_legs(_tables(spark, warehouse)))
 
@@ -260,7 +282,7 @@ def cascade_events(spark: SparkSession, warehouse: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loading
 
-def _flight_load(spark: SparkSession, warehouse: str) -> ld.FlightLoadResult:
+def _flight_load(spark: SparkSession, warehouse: str, run_ts: Column | None = None) -> ld.FlightLoadResult:
     """Run airports, carriers and flights into a fresh warehouse layer over ``warehouse``."""
     base = _tables(spark, warehouse)
     w = base.on_top(scratch_dir(spark, "warehouse"))
@@ -269,7 +291,7 @@ def _flight_load(spark: SparkSession, warehouse: str) -> ld.FlightLoadResult:
         base.read("flight_rows"),
         base.read("airport_rows"),
         base.read("carrier_names"),
-        ld.run_timestamp(),
+        ld.run_timestamp() if run_ts is None else run_ts,
         scratch_dir(spark, "staged-flights"),
         scratch_dir(spark, "warehouse"),
     )
@@ -293,17 +315,27 @@ def dedup_flight_rows(spark: SparkSession, warehouse: str) -> DataFrame:
     return ld.dedup_flight_rows(_tables(spark, warehouse).read("flight_rows"))
 
 
-def quarantine_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+def _flagged_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every raw flight row, checked against the dimensions as a load would leave them."""
     w = _tables(spark, warehouse)
     raw = w.read("flight_rows")
     airports = ld.merge_airports(w.read("airport_rows"), w.read("airport_dim"))
     carriers = ld.merge_carriers(raw, w.read("carrier_names"), w.read("carrier_dim"))
-    return ld.quarantine_flights(raw, airports, carriers)
+    return ld.flag_flight_rows(raw, airports, carriers)
+
+
+def quarantine_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+    return ld.quarantine_rows(_flagged_flights(spark, warehouse))
 
 
 def rejection_reasons(spark: SparkSession, warehouse: str) -> DataFrame:
     """Quarantine reasons per landed file, over every raw flight row."""
-    return ld.rejection_reasons(quarantine_flights(spark, warehouse))
+    return ld.rejection_reasons(_flagged_flights(spark, warehouse))
+
+
+def revised_flights(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    return ld.revised_flights(w.read("flight_rows"), _legs(w))
 
 
 def load_airports(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -344,7 +376,7 @@ def assign_flight_ids(spark: SparkSession, warehouse: str) -> DataFrame:
 def record_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ledger as the flight load leaves it: the stored ledger with the loaded files upserted."""
     run_ts = ld.run_timestamp()
-    result = _flight_load(spark, warehouse)
+    result = _flight_load(spark, warehouse, run_ts)
     stored = _tables(spark, warehouse).read("load_runs")
     return ld.record_runs(stored, result.files, run_ts).select(*ld.LEDGER_COLUMNS[:-1])
 

@@ -25,27 +25,16 @@ def top_k_per_group(
     return ranked.drop("_rank")
 
 
-# Pages ending within this many rows of the start are served by a top-k sort, which
-# keeps offset + size rows per task; deeper pages locate their start first.
-SHALLOW_PAGE_ROWS = 100_000
+def page_by_offset(df: DataFrame, key: str, size: int, offset: int) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + size`` of ``df`` sorted by ``key``, NULL keys left out.
 
-
-def page_by_offset(df: DataFrame, order: list[str], size: int, offset: int) -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + size`` of ``df`` sorted by ``order``."""
-    if offset + size <= SHALLOW_PAGE_ROWS or len(order) != 1:
-        return df.orderBy(*order).offset(offset).limit(size)
-    return _deep_page(df, order[0], size, offset)
-
-
-def _deep_page(df: DataFrame, key: str, size: int, offset: int) -> DataFrame:
-    """A deep page by a unique key, without sending the rows before it to one task.
-
-    The keys are range-partitioned; a summary with one row per range (its row count
-    and first key) shows which range holds row ``offset + 1``, and the page is then a
-    short top-k read starting at that range's first key.
+    However deep the page, the rows before it are not sent to one task: the keys are
+    range-partitioned, a summary with one row per range (its row count and first key)
+    shows which range holds row ``offset + 1``, and the page is then a short top-k read
+    starting at that range's first key.
     """
-    spark = df.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, 1) * 4
+    df = df.where(F.col(key).isNotNull())
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1) * 4
     ranges = (
         df.select(key)
         .repartitionByRange(parts, key)

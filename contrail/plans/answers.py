@@ -7,7 +7,7 @@ well, so the answers for every carrier come out of one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import measures as m
@@ -93,9 +93,67 @@ def carrier_reports(legs: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def write_reports(reports: DataFrame, path: str) -> None:
-    """Write the reports as text files, one JSON report per line."""
+def route_airport_reports(legs: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """One nested JSON report per directed route and one per airport.
+
+    A route's report has ``origin``, ``destination``, ``summary`` and ``carriers``; an
+    airport's has ``airport``, ``stats`` (nulls without traffic) and ``top_carriers``.
+    """
+
+    def ranked(per: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+        """The carriers of each key as an array, most flights first, then by code."""
+        rows = F.sort_array(F.collect_list(F.struct((-F.col("flights")).alias("_order"), *columns)))
+        items = F.transform(rows, lambda row: F.struct(*[row[c].alias(c) for c in columns]))
+        return per.groupBy(*keys).agg(items.alias("carriers"))
+
+    listed = F.coalesce(F.col("carriers"), F.array())
+    route = ["origin_airport", "dest_airport"]
+    per_route = ranked(
+        fl.route_carriers(legs, carriers), route, ["carrier_code", "carrier_name", "flights", "avg_delay"]
+    )
+    routes = fl.route_summary(legs).join(per_route, route, "left").select(
+        F.lit("route").alias("kind"),
+        F.col("origin_airport").alias("airport_code"),
+        "dest_airport",
+        F.to_json(
+            F.struct(
+                F.col("origin_airport").alias("origin"),
+                F.col("dest_airport").alias("destination"),
+                F.struct("total_flights", "avg_delay", "cancel_rate").alias("summary"),
+                listed.alias("carriers"),
+            ),
+            JSON_OPTIONS,
+        ).alias("report"),
+    )
+    top = ranked(
+        fl.airport_top_carriers(legs, carriers), ["airport_code"], ["carrier_code", "carrier_name", "flights"]
+    )
+    stats = ["departures", "arrivals", "avg_dep_delay", "avg_arr_delay", "cancel_rate"]
+    per_airport = (
+        airports.select(*fl.AIRPORT_COLUMNS)
+        .join(fl.airport_stats(legs), "airport_code", "left")
+        .join(top, "airport_code", "left")
+        .select(
+            F.lit("airport").alias("kind"),
+            "airport_code",
+            F.lit(None).cast("string").alias("dest_airport"),
+            F.to_json(
+                F.struct(
+                    F.struct(*fl.AIRPORT_COLUMNS).alias("airport"),
+                    F.struct(*stats).alias("stats"),
+                    listed.alias("top_carriers"),
+                ),
+                JSON_OPTIONS,
+            ).alias("report"),
+        )
+    )
+    return routes.unionByName(per_airport)
+
+
+def write_reports(reports: DataFrame, path: str) -> DataFrame:
+    """Write the reports as text files, one JSON report per line, and return them as written."""
     reports.select("report").write.mode("errorifexists").text(path)
+    return reports.sparkSession.read.text(path).select(F.col("value").alias("report"))
 
 
 def delay_patterns(legs: DataFrame, carrier: str | None = None, origin: str | None = None) -> DataFrame:
@@ -145,27 +203,24 @@ def weather_impact(
 ) -> DataFrame:
     """Flights by condition, temperature, visibility and wind at the origin's departure hour.
 
-    All four sections come from one pass: legs are summed per origin airport-hour,
-    matched to the hourly weather once, and each matched hour contributes to one
-    group per section. The sections are then numbered by one window partitioned by
-    section, so legs and weather are each read once.
+    All four sections come from one pass: legs are matched to the hourly weather once
+    and summed per combination of condition and bands, and each combination contributes
+    to one group per section. The sections are then numbered by one window partitioned
+    by section, so legs and weather are each read once.
     """
-    sums = wx.origin_hour_sums(legs, hourly, airport)
-    keys = F.array(
-        F.struct(F.lit("by_condition").alias("section"), F.col("origin_conditions").alias("key")),
-        F.struct(
-            F.lit("by_temperature").alias("section"),
-            F.when(F.col("origin_temperature").isNotNull(), wxf.temperature_band("origin_temperature")).alias("key"),
-        ),
-        F.struct(
-            F.lit("by_visibility").alias("section"),
-            F.when(F.col("origin_visibility").isNotNull(), wxf.visibility_band("origin_visibility")).alias("key"),
-        ),
-        F.struct(
-            F.lit("by_wind").alias("section"),
-            F.when(F.col("origin_wind_speed").isNotNull(), wxf.wind_band("origin_wind_speed")).alias("key"),
-        ),
-    )
+
+    def banded(value: str, band) -> Column:
+        return F.when(F.col(value).isNotNull(), band(value))
+
+    groups = {
+        "by_condition": F.col("origin_conditions"),
+        "by_temperature": banded("origin_temperature", wxf.temperature_band),
+        "by_visibility": banded("origin_visibility", wxf.visibility_band),
+        "by_wind": banded("origin_wind_speed", wxf.wind_band),
+    }
+    matched = wx.origin_weather_legs(legs, hourly, airport)
+    sums = matched.groupBy(*[key.alias(name) for name, key in groups.items()]).agg(*m.partial_flight_sums())
+    keys = F.array(*[F.struct(F.lit(name).alias("section"), F.col(name).alias("key")) for name in groups])
     per = (
         sums.select(F.inline(keys), "n_flights", "n_cancelled", "sum_arr_delay", "n_arr_delay")
         .where(F.col("key").isNotNull())

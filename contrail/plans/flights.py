@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions import calendar
@@ -151,6 +151,30 @@ def carrier_monthly_trend(legs: DataFrame, carriers: DataFrame, code: str | None
     )
 
 
+# Official cancellation codes.
+CANCELLATION_CAUSES = {"A": "Carrier", "B": "Weather", "C": "National Aviation System", "D": "Security"}
+
+
+def cancellation_causes(legs: DataFrame) -> DataFrame:
+    """Per carrier and cancellation code, the cancelled legs and their share of the carrier's."""
+    per = (
+        legs.where("cancelled")
+        .groupBy("carrier_code", "cancellation_code")
+        .agg(m.count_rows().alias("cancellations"))
+    )
+    cause = F.lit(None).cast("string")
+    for code, name in CANCELLATION_CAUSES.items():
+        cause = F.when(F.col("cancellation_code") == code, name).otherwise(cause)
+    of_carrier = F.sum("cancellations").over(Window.partitionBy("carrier_code"))
+    return per.select(
+        "carrier_code",
+        "cancellation_code",
+        cause.alias("cause"),
+        "cancellations",
+        m.percent(F.col("cancellations"), of_carrier, 1).alias("share_pct"),
+    )
+
+
 # ---------------------------------------------------------------- delay patterns
 
 # A Monday, from which weekday numbers are turned into names.
@@ -345,29 +369,35 @@ def airport_lookup(airports: DataFrame, code: str | Column) -> DataFrame:
 def airport_stats(legs: DataFrame, code: str | None = None) -> DataFrame:
     """Departures, arrivals, delays and cancellation rate per airport.
 
-    Each leg is unfolded into one row per distinct airport it touches, flagged as a
-    departure, an arrival or both, so one aggregate serves both directions and counts
-    a leg once in the cancellation rate.
+    Legs are summed per route, and each route then counts for both its ends, or once
+    where they are one airport. Given a code, only the legs that touch it are read.
     """
     code = code_param(code)
-    touched = legs.select(
-        F.explode(F.array_distinct(F.array("origin_airport", "dest_airport"))).alias("airport_code"),
-        "origin_airport",
-        "dest_airport",
-        "dep_delay",
-        "arr_delay",
-        "cancelled",
+    if code:
+        legs = legs.where((F.col("origin_airport") == code) | (F.col("dest_airport") == code))
+    delays = ["dep_delay", "arr_delay"]
+    routes = legs.groupBy("origin_airport", "dest_airport").agg(
+        m.count_rows().alias("n"),
+        m.count_true("cancelled").alias("n_cancelled"),
+        *[F.sum(m.exact(c)).alias(f"sum_{c}") for c in delays],
+        *[F.count(m.exact(c)).alias(f"n_{c}") for c in delays],
     )
+    ends = F.explode(F.array_distinct(F.array("origin_airport", "dest_airport")))
+    touched = routes.withColumn("airport_code", ends)
     if code:
         touched = touched.where(F.col("airport_code") == code)
     is_dep = F.col("airport_code") == F.col("origin_airport")
     is_arr = F.col("airport_code") == F.col("dest_airport")
+
+    def mean_where(end: Column, c: str) -> Column:
+        return m.exact_mean(F.sum(F.when(end, F.col(f"sum_{c}"))), F.sum(F.when(end, F.col(f"n_{c}"))), 1)
+
     measures = [
-        m.sum_true(is_dep).alias("departures"),
-        m.sum_true(is_arr).alias("arrivals"),
-        m.mean_1dp(F.when(is_dep, F.col("dep_delay"))).alias("avg_dep_delay"),
-        m.mean_1dp(F.when(is_arr, F.col("arr_delay"))).alias("avg_arr_delay"),
-        m.percent(m.count_true("cancelled"), m.count_rows(), 2).alias("cancel_rate"),
+        F.sum(F.when(is_dep, F.col("n")).otherwise(0)).alias("departures"),
+        F.sum(F.when(is_arr, F.col("n")).otherwise(0)).alias("arrivals"),
+        mean_where(is_dep, "dep_delay").alias("avg_dep_delay"),
+        mean_where(is_arr, "arr_delay").alias("avg_arr_delay"),
+        m.percent(F.sum("n_cancelled"), F.sum("n"), 2).alias("cancel_rate"),
     ]
     if code:
         return touched.agg(*measures).select(F.lit(code).alias("airport_code"), "*")
@@ -478,4 +508,4 @@ def page_flights(legs: DataFrame, size: int, offset: int | None = None, after: i
     """One page of legs in flight_id order, by offset or by cursor (``after``)."""
     if after is not None or offset is None:
         return page_after(legs, "flight_id", size, after)
-    return page_by_offset(legs, ["flight_id"], size, offset)
+    return page_by_offset(legs, "flight_id", size, offset)

@@ -268,12 +268,13 @@ def _known(codes: DataFrame, column: str, alias: str) -> DataFrame:
 def flag_flight_rows(
     raw: DataFrame, airports: DataFrame, carriers: DataFrame, carry: list[Column] | None = None
 ) -> DataFrame:
-    """Raw rows with their typed leg columns, ``raw_data`` and ``rejection_reason``.
+    """Raw rows with their typed leg columns, ``raw_data``, ``rejection_reason`` and ``failures``.
 
     The four keys are stripped and checked: origin and destination against the
     airport codes, the airline against the carrier codes, the date for exact
     ``yyyy-MM-dd``. ``rejection_reason`` lists every failure in that order, joined by
-    ``; ``, and is NULL for a valid row. Missing values are written ``nan``. ``carry``
+    ``; ``, and is NULL for a valid row; ``failures`` lists their kinds alone. Missing
+    values are written ``nan``. ``carry``
     adds columns computed from the raw text (such as validation flags) to the output.
     """
     carry = carry or []
@@ -297,17 +298,19 @@ def flag_flight_rows(
         .join(_known(carriers, "carrier_code", "_k_carrier"), "_k_carrier", "left")
     )
     failures = [
-        F.when(F.col("_k_origin_ok").isNull(), F.concat(F.lit("Unknown origin airport: "), F.col("_k_origin"))),
-        F.when(F.col("_k_dest_ok").isNull(), F.concat(F.lit("Unknown dest airport: "), F.col("_k_dest"))),
-        F.when(F.col("_k_carrier_ok").isNull(), F.concat(F.lit("Unknown carrier: "), F.col("_k_carrier"))),
-        F.when(F.col("flight_date").isNull(), F.concat(F.lit("Unknown date: "), F.col("_k_date"))),
+        ("Unknown origin airport", F.col("_k_origin_ok").isNull(), "_k_origin"),
+        ("Unknown dest airport", F.col("_k_dest_ok").isNull(), "_k_dest"),
+        ("Unknown carrier", F.col("_k_carrier_ok").isNull(), "_k_carrier"),
+        ("Unknown date", F.col("flight_date").isNull(), "_k_date"),
     ]
-    reason = F.concat_ws("; ", *failures)
+    reason = F.concat_ws("; ", *[F.when(failed, F.concat(F.lit(f"{kind}: "), key)) for kind, failed, key in failures])
+    kinds = F.array_compact(F.array(*[F.when(failed, F.lit(kind)) for kind, failed, _ in failures]))
     return checked.select(
         *FILE_ORDER,
         *LEG_COLUMNS,
         F.concat_ws(",", "_k_date", "_k_carrier", "_k_origin", "_k_dest").alias("raw_data"),
         F.when(reason != "", reason).alias("rejection_reason"),
+        kinds.alias("failures"),
         *extra[4:],
     )
 
@@ -323,16 +326,60 @@ def quarantine_flights(raw: DataFrame, airports: DataFrame, carriers: DataFrame)
     return quarantine_rows(flag_flight_rows(raw, airports, carriers))
 
 
-def rejection_reasons(rejected: DataFrame) -> DataFrame:
-    """Per file and kind of failure, how many rejected rows have it (a row can have several)."""
-    reasons = rejected.select("file_name", F.explode(F.split("rejection_reason", "; ")).alias("reason"))
+def rejection_reasons(flagged: DataFrame) -> DataFrame:
+    """Per file and kind of failure, how many flagged rows have it (a row can have several)."""
     return (
-        reasons.groupBy("file_name", F.substring_index("reason", ":", 1).alias("reason"))
+        flagged.select("file_name", F.explode("failures").alias("reason"))
+        .groupBy("file_name", "reason")
         .agg(F.count(F.lit(1)).alias("rejected_rows"))
         .orderBy("file_name", F.col("rejected_rows").desc(), "reason")
     )
 
 
+# Measures that a later delivery of a leg may correct.
+REVISED_MEASURES = [
+    "dep_delay",
+    "arr_delay",
+    "carrier_delay",
+    "weather_delay",
+    "nas_delay",
+    "security_delay",
+    "late_aircraft_delay",
+    "cancelled",
+]
+
+
+def revised_flights(raw: DataFrame, legs: DataFrame) -> DataFrame:
+    """Measures of stored legs that raw rows deliver again with another value.
+
+    A load keeps the stored values, so these are the corrections it passes over. Keys
+    with a NULL part match nothing; NaN counts as missing.
+    """
+
+    def measured(df: DataFrame, prefix: str, columns: list[str]) -> DataFrame:
+        none = F.lit(None).cast("double")
+        values = [F.nanvl(F.col(c).cast("double"), none).alias(f"{prefix}_{c}") for c in REVISED_MEASURES]
+        return df.select(*columns, *FLIGHT_KEY, *values)
+
+    both = measured(normalize_flights(raw), "delivered", FILE_ORDER).join(
+        measured(legs, "stored", ["flight_id"]), FLIGHT_KEY
+    )
+    compared = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("measure"),
+                F.col(f"stored_{c}").alias("stored_value"),
+                F.col(f"delivered_{c}").alias("delivered_value"),
+            )
+            for c in REVISED_MEASURES
+        ]
+    )
+    changed = F.filter(compared, lambda x: ~x["stored_value"].eqNullSafe(x["delivered_value"]))
+    return both.select("flight_id", *FILE_ORDER, F.inline(changed)).dropDuplicates(
+        ["flight_id", *FILE_ORDER, "measure"]
+    )
+
+
 # ---------------------------------------------------------------- inserting legs
 
 
@@ -362,8 +409,7 @@ def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
     read from the staged batch. As a filter on the scan it selects the month folders
     of appended legs and lets Parquet skip row groups of date-ordered files, so a
     daily load reads one month's folders and shuffles one day of stored keys rather
-    than the whole history. The retry check is cut to the batch's files (a broadcast set with one
-    row per landed file).
+    than the whole history. The retry check is cut to the batch's files.
     """
     # One row per calendar day in the batch: a bounded list.
     days = [r.flight_date for r in valid.select("flight_date").where(F.col("flight_date").isNotNull()).distinct().collect()]
@@ -374,7 +420,7 @@ def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
         done = (
             stored_legs.select("source_file", "source_row")
             .where(F.col("source_file").isNotNull())
-            .join(F.broadcast(files), "source_file", "left_semi")
+            .join(files, "source_file", "left_semi")
             .select(F.col("source_file").alias("file_name"), F.col("source_row").alias("row_number"))
         )
         fresh = fresh.join(done, FILE_ORDER, "left_anti")
@@ -601,7 +647,7 @@ def run_flight_load(
         inserted_per_file = counts.select("file_name", F.lit(0).cast("bigint").alias("rows_inserted"))
     else:
         inserted_per_file = (
-            appended.join(F.broadcast(batch_files), "source_file", "left_semi")
+            appended.join(batch_files, "source_file", "left_semi")
             .groupBy(F.col("source_file").alias("file_name"))
             .agg(F.count(F.lit(1)).alias("rows_inserted"))
         )

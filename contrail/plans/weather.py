@@ -7,8 +7,9 @@ origin-versus-destination comparison, at its destination too). Times are compare
 as stored, with no zone shift.
 
 The hourly table is bounded by airports x hours, whatever the number of legs. Legs
-are pre-aggregated by (airport, date, hour) before the join, so the join and
-everything after it handles one row per airport-hour rather than one row per leg.
+meet it before they are aggregated: few of them share an airport and hour, so summing
+them first would shuffle nearly the whole fact table, while the join broadcasts the
+hourly table as long as it is small, and what follows is a handful of groups.
 """
 
 from __future__ import annotations
@@ -110,22 +111,18 @@ def origin_weather_flights(legs: DataFrame, hourly: DataFrame) -> DataFrame:
     return joined.select("flight_id", *[F.col(f"origin_{c}").alias(c) for c in HOURLY_MEASURES])
 
 
-def origin_hour_sums(legs: DataFrame, hourly: DataFrame, airport: str | None = None) -> DataFrame:
-    """Flight sums per origin airport-hour, with that hour's weather.
+def origin_weather_legs(legs: DataFrame, hourly: DataFrame, airport: str | None = None) -> DataFrame:
+    """``cancelled`` and ``arr_delay`` of each leg with its origin's weather at departure.
 
-    Legs are summed per (origin, date, departure hour) first, then matched to the
-    hourly weather; hours with no report drop out.
+    Legs without a report in their scheduled departure hour drop out.
     """
     airport = code_param(airport)
     if airport:
         legs = legs.where(F.col("origin_airport") == airport)
-    sums = (
-        legs.select("origin_airport", "flight_date", dep_hour().alias("dep_hour"), "cancelled", "arr_delay")
-        .where(F.col("dep_hour").isNotNull())
-        .groupBy("origin_airport", "flight_date", "dep_hour")
-        .agg(*m.partial_flight_sums())
-    )
-    return sums.join(_hour_key(hourly, "origin"), ["origin_airport", "flight_date", "dep_hour"])
+    keyed = legs.select(
+        "origin_airport", "flight_date", dep_hour().alias("dep_hour"), "cancelled", "arr_delay"
+    ).where(F.col("dep_hour").isNotNull())
+    return keyed.join(_hour_key(hourly, "origin"), ["origin_airport", "flight_date", "dep_hour"])
 
 
 def weather_by_condition(
@@ -136,10 +133,10 @@ def weather_by_condition(
     ``condition`` keeps conditions containing it, case ignored (rain keeps Light Rain).
     """
     per = (
-        origin_hour_sums(legs, hourly, airport)
+        origin_weather_legs(legs, hourly, airport)
         .where(F.col("origin_conditions").isNotNull())
         .groupBy(F.col("origin_conditions").alias("conditions"))
-        .agg(*m.merge_flight_sums())
+        .agg(*m.partial_flight_sums())
     )
     if condition:
         per = per.where(F.lower("conditions").contains(condition.lower()))
@@ -152,11 +149,11 @@ def weather_by_condition(
     ).orderBy(F.col("avg_delay").desc_nulls_last(), "conditions")
 
 
-def _by_band(sums: DataFrame, value: str, band, name: str) -> DataFrame:
+def _by_band(matched: DataFrame, value: str, band, name: str) -> DataFrame:
     per = (
-        sums.where(F.col(value).isNotNull())
+        matched.where(F.col(value).isNotNull())
         .groupBy(band(value).alias(name))
-        .agg(*m.merge_flight_sums())
+        .agg(*m.partial_flight_sums())
     )
     return per.select(
         name,
@@ -167,17 +164,17 @@ def _by_band(sums: DataFrame, value: str, band, name: str) -> DataFrame:
 
 
 def weather_by_temperature(legs: DataFrame, hourly: DataFrame, airport: str | None = None) -> DataFrame:
-    return _by_band(origin_hour_sums(legs, hourly, airport), "origin_temperature", wx.temperature_band, "temp_range")
+    return _by_band(origin_weather_legs(legs, hourly, airport), "origin_temperature", wx.temperature_band, "temp_range")
 
 
 def weather_by_visibility(legs: DataFrame, hourly: DataFrame, airport: str | None = None) -> DataFrame:
     return _by_band(
-        origin_hour_sums(legs, hourly, airport), "origin_visibility", wx.visibility_band, "visibility_range"
+        origin_weather_legs(legs, hourly, airport), "origin_visibility", wx.visibility_band, "visibility_range"
     )
 
 
 def weather_by_wind(legs: DataFrame, hourly: DataFrame, airport: str | None = None) -> DataFrame:
-    return _by_band(origin_hour_sums(legs, hourly, airport), "origin_wind_speed", wx.wind_band, "wind_range")
+    return _by_band(origin_weather_legs(legs, hourly, airport), "origin_wind_speed", wx.wind_band, "wind_range")
 
 
 def weather_origin_vs_dest(legs: DataFrame, hourly: DataFrame) -> DataFrame:
@@ -185,15 +182,10 @@ def weather_origin_vs_dest(legs: DataFrame, hourly: DataFrame) -> DataFrame:
 
     Both ends are read at the departure date and hour; a leg needs a report at each.
     """
-    sums = (
-        legs.select(
-            "origin_airport", "dest_airport", "flight_date", dep_hour().alias("dep_hour"), "cancelled", "arr_delay"
-        )
-        .where(F.col("dep_hour").isNotNull())
-        .groupBy("origin_airport", "dest_airport", "flight_date", "dep_hour")
-        .agg(*m.partial_flight_sums())
-    )
-    both = sums.join(_hour_key(hourly, "origin"), ["origin_airport", "flight_date", "dep_hour"]).join(
+    keyed = legs.select(
+        "origin_airport", "dest_airport", "flight_date", dep_hour().alias("dep_hour"), "cancelled", "arr_delay"
+    ).where(F.col("dep_hour").isNotNull())
+    both = keyed.join(_hour_key(hourly, "origin"), ["origin_airport", "flight_date", "dep_hour"]).join(
         _hour_key(hourly, "dest"), ["dest_airport", "flight_date", "dep_hour"]
     )
     bad_o = wx.is_bad_visibility("origin_visibility")
@@ -204,7 +196,7 @@ def weather_origin_vs_dest(legs: DataFrame, hourly: DataFrame) -> DataFrame:
         .when(bad_d, "Bad at DESTINATION only")
         .otherwise("Good at BOTH")
     )
-    per = both.groupBy(situation.alias("situation")).agg(*m.merge_flight_sums())
+    per = both.groupBy(situation.alias("situation")).agg(*m.partial_flight_sums())
     return per.select(
         "situation",
         F.col("n_flights").alias("total_flights"),
@@ -213,6 +205,30 @@ def weather_origin_vs_dest(legs: DataFrame, hourly: DataFrame) -> DataFrame:
     ).orderBy(F.col("avg_delay").desc_nulls_last(), "situation")
 
 
+def weather_coverage(station_map: DataFrame, legs: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per station airport, its departures and how many have a report in their departure hour."""
+    stations = station_map.select("airport_code")
+    reported = hourly.select(
+        "airport_code",
+        F.col("observation_date").alias("flight_date"),
+        F.col("hour").alias("dep_hour"),
+        F.lit(True).alias("reported"),
+    )
+    per = (
+        legs.select(F.col("origin_airport").alias("airport_code"), "flight_date", dep_hour().alias("dep_hour"))
+        .join(stations, "airport_code", "left_semi")
+        .join(reported, ["airport_code", "flight_date", "dep_hour"], "left")
+        .groupBy("airport_code")
+        .agg(m.count_rows().alias("departures"), m.count_true("reported").alias("matched"))
+    )
+    counts = [F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("departures", "matched")]
+    return (
+        stations.join(per, "airport_code", "left")
+        .select("airport_code", *counts)
+        .withColumn("coverage_pct", m.percent(F.col("matched"), F.col("departures"), 1))
+    )
+
+
 # ---------------------------------------------------------------- disruption days
 
 CASCADE_MIN_WEATHER_CANCELLATIONS = 5

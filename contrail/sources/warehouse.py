@@ -21,6 +21,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What reading a table reports when its folder is missing or has no rows written yet.
+ABSENT = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
 # Append-only fact tables.
 FACT_TABLES = frozenset({"flight_legs", "weather_obs", "rejected_records"})
 
@@ -95,7 +98,9 @@ class Warehouse:
         if path not in self._present:
             try:
                 self._present[path] = self.spark.read.parquet(path)
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() not in ABSENT:
+                    raise
                 self._present[path] = None
         return self._present[path]
 

@@ -124,15 +124,58 @@ def test_quarantine_lists_every_reason_in_order(spark):
     assert out[2].raw_data == "2025-10-01,AA,nan,JFK"
 
 
-def test_weather_load_skips_stored_reports(spark, sf_small):
+def test_weather_load_inserts_each_new_report_once(spark, sf_small):
+    from contrail.sources.weather_feed import REPORT_SCHEMA, land_reports
+
     base = Warehouse(spark, sf_small)
-    fresh = ld.weather_to_insert(
-        base.read("weather_reports"), base.read("station_map"), base.read("airport_dim"),
-        base.read("flight_legs"), base.read("weather_obs"),
+    known = base.read("weather_obs").join(base.read("station_map"), "airport_code").orderBy("observation_id").first()
+    day = known.observation_date
+    free = day.replace(year=1999)
+    # Made-up reports: two for one new minute, one stored already, one on a day without flights.
+    times = [f"{day} 03:07", f"{day} 03:07", f"{known.observation_time:%Y-%m-%d %H:%M}", f"{free} 03:07"]
+    temperatures = ["20.5", "70", "1", "1"]
+    rows = [(known.airport_code, "S", t, f, None, None, "10", "0.2", "M") for t, f in zip(times, temperatures)]
+    reports = land_reports(spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1), scratch_dir(spark, "landed"))
+    w = base.on_top(scratch_dir(spark, "layer"))
+    new = ld.run_weather_load(
+        w, reports, base.read("station_map"), ld.run_timestamp(), scratch_dir(spark, "staged")
+    ).collect()
+    assert [(str(r.observation_time), r.avg_temperature, r.avg_wind_speed, r.conditions) for r in new] == [
+        (f"{day} 03:07:00", 20.5, 11.5, "Snow")
+    ]
+    ledger = w.read("load_runs").where("source = 'weather'").collect()
+    assert [(r.rows_loaded, r.status) for r in ledger] == [(1, "completed")]
+    stored = w.read("weather_obs")
+    assert stored.count() == base.read("weather_obs").count() + 1
+    again = ld.run_weather_load(
+        w.on_top(scratch_dir(spark, "layer")), reports, base.read("station_map"), ld.run_timestamp(), scratch_dir(spark, "staged")
+    )
+    assert again.count() == 0
+
+
+def test_rejection_reasons_count_kinds_whatever_the_values_hold(spark):
+    # Made-up raw rows; one origin looks like a list of reasons.
+    raw = spark.createDataFrame(
+        [("f.csv", 0, "2025-10-01", "AA", "A; B: C", "JFK"), ("f.csv", 1, "x", "AA", "QQQ", "JFK")],
+        "file_name string, row_number int, FlightDate string, Reporting_Airline string, Origin string, Dest string",
     )
-    stored = base.read("weather_obs").select("airport_code", "observation_time")
-    assert fresh.join(stored, ["airport_code", "observation_time"], "left_semi").count() == 0
-    assert fresh.select("airport_code", "observation_time").distinct().count() == fresh.count()
+    airports = spark.createDataFrame([("JFK",)], "airport_code string")
+    carriers = spark.createDataFrame([("AA",)], "carrier_code string")
+    out = ld.rejection_reasons(ld.flag_flight_rows(raw, airports, carriers)).collect()
+    assert [(r.reason, r.rejected_rows) for r in out] == [("Unknown origin airport", 2), ("Unknown date", 1)]
+
+
+def test_revised_flights_list_changed_measures(spark, sf_small):
+    legs = Warehouse(spark, sf_small).read("flight_legs")
+    leg = legs.where("arr_delay IS NOT NULL AND NOT cancelled AND flight_number IS NOT NULL AND scheduled_dep IS NOT NULL")
+    leg = leg.orderBy("flight_id").first()
+    # A made-up delivery of a stored leg with another arrival delay, as text.
+    fields = {raw: None if leg[name] is None else str(leg[name]) for raw, name, kind in ld.LEG_FIELDS if kind != "flag"}
+    fields |= {"ArrDelay": str(leg.arr_delay + 5), "Cancelled": "0"}
+    schema = ", ".join(["file_name string", "row_number int", *[f"{name} string" for name in fields]])
+    raw = spark.createDataFrame([("f.csv", 0, *fields.values())] * 2, schema)
+    (row,) = ld.revised_flights(raw, legs.where(F.col("flight_id") == leg.flight_id)).collect()
+    assert tuple(row) == (leg.flight_id, "f.csv", 0, "arr_delay", leg.arr_delay, leg.arr_delay + 5)
 
 
 def test_pipeline_runs_every_step_and_a_rerun_adds_nothing(spark, sf_small):

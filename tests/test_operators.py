@@ -67,7 +67,7 @@ def test_paging_by_cursor_tiles_the_table(spark):
         seen.extend(page)
         after = page[-1]
     assert seen == list(range(1, 2501))
-    assert [r.key for r in page_by_offset(df, ["key"], 3, 5).collect()] == [6, 7, 8]
+    assert [r.key for r in page_by_offset(df, "key", 3, 5).collect()] == [6, 7, 8]
 
 
 def test_rule_report_counts_every_rule_including_zero(spark):
@@ -82,8 +82,8 @@ def test_deep_offset_page_equals_sorted_slice(spark):
     from contrail.operators import topk
 
     df = spark.range(0, 300_000, numPartitions=6).select((F.col("id") * 7 % 300_000).alias("key"))
-    page = [r.key for r in topk.page_by_offset(df, ["key"], 1000, 250_000).collect()]
+    page = [r.key for r in topk.page_by_offset(df, "key", 1000, 250_000).collect()]
     assert page == list(range(250_000, 251_000))
-    tail = [r.key for r in topk.page_by_offset(df, ["key"], 1000, 299_500).collect()]
+    tail = [r.key for r in topk.page_by_offset(df, "key", 1000, 299_500).collect()]
     assert tail == list(range(299_500, 300_000))
-    assert topk.page_by_offset(df, ["key"], 10, 400_000).count() == 0
+    assert topk.page_by_offset(df, "key", 10, 400_000).count() == 0

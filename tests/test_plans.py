@@ -44,6 +44,17 @@ def test_weather_impact_reads_legs_and_weather_once(spark, sf_small):
     assert count(executed_plan(jobs.weather_impact(spark, sf_small)), "FileScan") == 2
 
 
+@pytest.mark.parametrize("name", ["weather_by_condition", "weather_impact", "weather_origin_vs_dest"])
+def test_legs_meet_the_weather_before_any_shuffle(spark, sf_small, name):
+    plan = executed_plan(getattr(jobs, name)(spark, sf_small)).split("== Initial Plan ==")[0]
+    assert count(plan, "SortMergeJoin") == 0
+    # The first operator above the scan of the legs that moves or joins rows is the join.
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "scheduled_dep" in line)
+    above = next(line for line in reversed(lines[:scan]) if "Exchange" in line or "Join" in line)
+    assert "BroadcastHashJoin" in above
+
+
 def test_dimension_join_is_broadcast_after_aggregation(spark, sf_small):
     plan = executed_plan(jobs.carrier_performance(spark, sf_small))
     assert count(plan, "BroadcastHashJoin") == 1
