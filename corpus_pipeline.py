@@ -32,8 +32,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of similar documents the one with the smallest id stays."""
-    others = jaccard_join.similar_groups(docs).where("doc_id != component_id").select("doc_id")
+    """Of each group of similar documents the one with the smallest id stays.
+
+    Training data is cut more strictly than the join's defaults: documents are similar when
+    they share four fifths of their runs of five words.
+    """
+    others = jaccard_join.similar_groups(docs, percent=80, words=5).where("doc_id != component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
