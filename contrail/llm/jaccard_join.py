@@ -163,7 +163,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     shingles and no links. Repeated rows give repeated results; a NULL id names no group,
     so such a row has the smallest id of its group or NULL.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
 
     def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
@@ -176,25 +176,26 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
                     {"node": pd.array(names, "Int64"), "doc_id": rows["doc_id"].astype("Int64").array}
                 )
                 own["n_shingles"] = pd.array(list(map(len, sets)), "Int64")
+                own["text_id"] = rows["text_id"].astype("Int64").array
                 own["key"] = pd.util.hash_pandas_object(own[["node", "doc_id"]], index=False).to_numpy().view(np.int64)
-                yield own[["key", "node", "doc_id", "n_shingles"]]
+                yield own[["key", "node", "doc_id", "n_shingles", "text_id"]]
                 fresh = {node: s for node, s in zip(names, sets) if node is not None and node not in seen}
                 seen.update(fresh)
                 if fresh:
                     found = [index_keys(s, percent).view(np.int64) for s in fresh.values()]
                     keys = pd.DataFrame({"key": np.concatenate(found), "node": np.repeat([*fresh], list(map(len, found)))})
                     none = pd.Series(pd.NA, keys.index, "Int64")
-                    yield keys.assign(doc_id=none, n_shingles=none)
+                    yield keys.assign(doc_id=none, n_shingles=none, text_id=none)
 
     # One reading of the texts gives a row for each document, under a key of its own, and
     # the rows of the index. Under each key the smallest node leads; the others are
     # compared with it first.
     order = Window.partitionBy("key").orderBy("node")
-    index = docs.mapInPandas(rows_of, "key long, node long, doc_id long, n_shingles long")
+    index = docs.mapInPandas(rows_of, "key long, node long, doc_id long, n_shingles long, text_id long")
     of_document = F.col("n_shingles").isNotNull()
     index = index.withColumn("leader", F.first("node").over(order)).where(of_document | (F.col("node") != F.col("leader")))
     index = staged(index, "index-keys")
-    nodes = index.where(of_document).select("doc_id", "n_shingles", "node")
+    nodes = index.where(of_document).select("doc_id", "n_shingles", "node", "text_id")
     led = index.where(~of_document).select("key", "node", "leader")
     pairs = staged(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
 
@@ -210,8 +211,12 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
         )
 
     met = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    first = nodes.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(met.join(first, "node"), "doc_id").select("node", "text").dropDuplicates(["node"])
+    # An id can be NULL or stand for several texts, so the text's hash goes with it. The
+    # largest pair has a NULL id only if no row of the set has another.
+    place = F.max(F.struct("doc_id", "text_id")).alias("place")
+    places = met.join(nodes.where(F.col("node").isNotNull()).groupBy("node").agg(place), "node")
+    same = docs["doc_id"].eqNullSafe(F.col("place.doc_id")) & (docs["text_id"] == F.col("place.text_id"))
+    texts = docs.join(places, same).select("node", "text").dropDuplicates(["node"])
     sets = staged(_per_text(texts, elements_of, "node long, elements array<long>, n int, sketch array<long>"), "compared-sets")
 
     def linked(some: DataFrame) -> DataFrame:

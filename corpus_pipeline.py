@@ -35,10 +35,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Of each group of similar documents the one with the smallest id stays.
 
     Training data is cut more strictly than the join's defaults: documents are similar when
-    they share four fifths of their runs of five words.
+    they share four fifths of their runs of five words. Of repeated rows one stays.
     """
     others = jaccard_join.similar_groups(docs, percent=80, words=5).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
