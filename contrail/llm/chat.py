@@ -29,12 +29,15 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     Joined, the pieces are the formatted conversation; ``learn`` marks the loss mask,
     which holds the texts of ``learned_role``. Turns are sorted by number, ties by role
     and text, NULL first. NULL roles and texts count as empty, repeated rows as turns of
-    their own, and turns without a conversation id form one conversation.
+    their own, and each turn without a conversation id is a conversation of its own.
     """
     row = F.struct(
         F.col("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+    named = turns.where(F.col("conv_id").isNotNull())
+    sorted_turns = named.groupBy("conv_id").agg(F.sort_array(F.collect_list(row)).alias("turns"))
+    alone = turns.where(F.col("conv_id").isNull()).select("conv_id", F.array(row).alias("turns"))
+    sorted_turns = sorted_turns.unionByName(alone)
     roles = sorted_turns.withColumn("roles", F.transform("turns", lambda t: t["role"]))
 
     def pieces(turn: Column, i: Column) -> Column:
