@@ -124,7 +124,8 @@ def train(docs: DataFrame, grades: DataFrame) -> OrdinalModel | None:
 
     Only warning signs get a weight: features whose documents are graded unlike the others
     and have the best grade less than half as often. A document without any scores 0
-    however long it is. Without two different grades the result is None.
+    however long it is. Without two different grades, or any warning sign, the result is None.
+    Repeated rows of a document count as often as they occur.
     """
     # The sample has a fixed size, so it can be sent to every task.
     chosen = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
@@ -156,6 +157,8 @@ def train(docs: DataFrame, grades: DataFrame) -> OrdinalModel | None:
         & (F.col("best_share") < totals[max(totals)] / size / 2)
     )
     best = [r["feature"] for r in telling.orderBy(F.desc("surprise"), "feature").limit(MOST_FEATURES).collect()]
+    if not best:
+        return None
     listed = F.split(F.lit(",".join(map(str, best))), ",").cast("array<long>")
     table = rows.select("grade", F.array_intersect("found", listed).alias("found")).toPandas()
     return fit_ordinal([np.array(x, np.int64) for x in table["found"]], table["grade"].to_numpy())
@@ -183,7 +186,8 @@ def rate(docs: DataFrame, model: OrdinalModel | None) -> DataFrame:
 def select_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """The documents that likely have the best grade, with their ratings.
 
-    Every document is rated by its whole text. Without usable labels all are kept.
+    Every document is rated by its whole text. NULL and empty texts have no warning signs, and
+    repeated rows get equal ratings. Without usable labels or telling words all are kept.
     """
     rated = rate(docs, train(docs, grades_of(labels)))
     return rated.where(F.coalesce(F.col("best_probability"), F.lit(1.0)) >= keep_from)
