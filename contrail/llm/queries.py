@@ -9,8 +9,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from contrail.llm import bpe, exact_search, jaccard_join, line_dedup, packing, permutation_index, quality, repeats, secrets
+from pyspark.sql import functions as F
+
+from contrail.llm import (
+    bpe,
+    exact_search,
+    jaccard_join,
+    language,
+    line_dedup,
+    packing,
+    permutation_index,
+    quality,
+    repeats,
+    secrets,
+)
 from contrail.llm.tables import read_table
 
 
@@ -55,3 +67,19 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return permutation_index.every_20th_vector(read_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document. A quarter of them, by hash of the id, is never learned from."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = docs.withColumn("held_out", held_out)
+    model = language.train(docs.where(~F.col("held_out")))
+    return language.identify(docs.drop("lang"), model).select(
+        "doc_id",
+        "held_out",
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        "cross_entropy",
+        "is_reliable",
+    )
