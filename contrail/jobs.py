@@ -354,8 +354,7 @@ def build_carrier_dim(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def build_date_dim(spark: SparkSession, warehouse: str) -> DataFrame:
     base = _tables(spark, warehouse)
-    w = base.on_top(scratch_dir(spark, "warehouse"))
-    w.write("date_dim", ld.build_date_dim(_legs(base), base.read("flight_rows")))
+    w = ld.run_date_build(base.on_top(scratch_dir(spark, "warehouse")), base.read("flight_rows"))
     return w.read("date_dim")
 
 
@@ -387,7 +386,7 @@ def normalize_weather(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def load_weather(spark: SparkSession, warehouse: str) -> DataFrame:
     base = _tables(spark, warehouse)
-    w = base.on_top(scratch_dir(spark, "warehouse"))
+    w = ld.run_date_build(base.on_top(scratch_dir(spark, "warehouse")), base.read("flight_rows"))
     return ld.run_weather_load(
         w, base.read("weather_reports"), base.read("station_map"), ld.run_timestamp(), scratch_dir(spark, "staged-weather")
     )

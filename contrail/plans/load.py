@@ -19,6 +19,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -397,6 +400,15 @@ def on_days(df: DataFrame, day: str, month: str, days: list) -> DataFrame:
     return rows
 
 
+def in_months(df: DataFrame, day: str, month: str, starts: list[dt.date]) -> DataFrame:
+    """Rows of a fact table in the months that begin on ``starts``, reading only their folders."""
+    spans = [F.col(day).between(start, F.last_day(F.lit(start))) for start in sorted(starts)]
+    rows = df.where(reduce(or_, spans))
+    if month in df.columns:
+        rows = rows.where(F.col(month).isNull() | F.col(month).isin([month_of(start) for start in sorted(starts)]))
+    return rows
+
+
 def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
     """Valid rows that become new legs.
 
@@ -409,16 +421,16 @@ def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
     read from the staged batch. As a filter on the scan it selects the month folders
     of appended legs and lets Parquet skip row groups of date-ordered files, so a
     daily load reads one month's folders and shuffles one day of stored keys rather
-    than the whole history. The retry check is cut to the batch's files.
+    than the whole history. The retry check is cut to the same dates.
     """
     # One row per calendar day in the batch: a bounded list.
     days = [r.flight_date for r in valid.select("flight_date").where(F.col("flight_date").isNotNull()).distinct().collect()]
-    candidates = on_days(stored_legs, "flight_date", "flight_month", days).select(*FLIGHT_KEY)
-    fresh = rows_to_insert(valid, candidates, FLIGHT_KEY, FILE_ORDER)
+    candidates = on_days(stored_legs, "flight_date", "flight_month", days)
+    fresh = rows_to_insert(valid, candidates.select(*FLIGHT_KEY), FLIGHT_KEY, FILE_ORDER)
     if "source_file" in stored_legs.columns:
         files = valid.select(F.col("file_name").alias("source_file")).distinct()
         done = (
-            stored_legs.select("source_file", "source_row")
+            candidates.select("source_file", "source_row")
             .where(F.col("source_file").isNotNull())
             .join(files, "source_file", "left_semi")
             .select(F.col("source_file").alias("file_name"), F.col("source_row").alias("row_number"))
@@ -427,16 +439,33 @@ def legs_to_insert(valid: DataFrame, stored_legs: DataFrame) -> DataFrame:
     return fresh
 
 
-def assign_flight_ids(inserted: DataFrame, batch: DataFrame, stored_legs: DataFrame) -> DataFrame:
+def reserve_ids(w: Warehouse, table: str, id_column: str, n: int) -> int:
+    """Reserve ``n`` ids of a fact table and return the last id before them.
+
+    The last reserved id of each table is kept in ``id_marks``, so that only a table that
+    has no mark yet is searched for its largest id. The mark is appended before the rows
+    are, so an interrupted run leaves a gap instead of ids that are given twice.
+    """
+    last = None
+    if w.has("id_marks"):
+        last = w.read("id_marks").where(F.col("table_name") == table).agg(F.max("last_id")).first()[0]
+    if last is None:
+        last = w.read(table).agg(F.max(id_column)).first()[0] or 0
+    if n:
+        mark = w.spark.createDataFrame([(table, last + n)], "table_name string, last_id bigint")
+        w.append("id_marks", mark.coalesce(1))
+    return last
+
+
+def assign_flight_ids(w: Warehouse, inserted: DataFrame, batch: DataFrame) -> DataFrame:
     """Surrogate ids above every stored id, increasing in file order.
 
     Each file of the batch gets a block of ids as long as its row count; a row's id
-    is its file's block start plus its row number. Ids therefore repeat on a rerun of
-    the same batch and do not depend on partitioning.
+    is its file's block start plus its row number. Ids therefore do not depend on partitioning.
     """
     spans = batch.groupBy("file_name").agg((F.max("row_number") + 1).cast("bigint").alias("span"))
-    base = F.coalesce(stored_legs.agg(F.max("flight_id")).scalar(), F.lit(0))
-    return ids_by_group_span(inserted, spans, "file_name", "row_number", base, "flight_id")
+    base = reserve_ids(w, "flight_legs", "flight_id", spans.agg(F.sum("span")).first()[0] or 0)
+    return ids_by_group_span(inserted, spans, "file_name", "row_number", F.lit(base), "flight_id")
 
 
 def file_counts(flagged: DataFrame) -> DataFrame:
@@ -537,6 +566,17 @@ def run_airport_load(w: Warehouse, airport_rows: DataFrame, run_ts: Column) -> W
     return w
 
 
+def run_date_build(w: Warehouse, raw: DataFrame) -> Warehouse:
+    """Write the calendar with every date of the stored legs and the raw rows; returns ``w``."""
+    if w.has("date_dim"):
+        stored = w.read("date_dim")
+        legs = stored.select(F.col("date_id").alias("flight_date"))
+    else:
+        stored, legs = None, w.read("flight_legs")
+    w.write("date_dim", build_date_dim(legs, raw, stored))
+    return w
+
+
 def run_carrier_build(w: Warehouse, raw: DataFrame, carrier_names: DataFrame, run_ts: Column) -> Warehouse:
     stored = w.read("carrier_dim")
     merged = merge_carriers(raw, carrier_names, stored)
@@ -616,7 +656,7 @@ def run_flight_load(
 
     valid = staged.where(F.col("rejection_reason").isNull()).select(*FILE_ORDER, *LEG_COLUMNS)
     inserted = legs_to_insert(valid, stored_legs)
-    with_ids = assign_flight_ids(inserted, staged.select(*FILE_ORDER), stored_legs)
+    with_ids = assign_flight_ids(w, inserted, staged.select(*FILE_ORDER))
     w.append(
         "flight_legs",
         with_ids.select(
@@ -630,7 +670,9 @@ def run_flight_load(
 
     rejects = quarantine_rows(staged).withColumn("rejected_at", run_ts)
     if w.has("rejected_records"):
-        seen = w.read("rejected_records").select("source", *FILE_ORDER)
+        # One name per landed file: a bounded list, which lets Parquet skip earlier loads.
+        names = [r.file_name for r in staged.select("file_name").distinct().collect()]
+        seen = w.read("rejected_records").where(F.col("file_name").isin(names)).select("source", *FILE_ORDER)
         rejects = rejects.join(seen, ["source", *FILE_ORDER], "left_anti")
     w.append("rejected_records", rejects)
 
@@ -707,27 +749,29 @@ OBSERVATION_COLUMNS = [
 ]
 
 
+def usable_reports(typed: DataFrame, station_map: DataFrame, airports: DataFrame, dates: DataFrame) -> DataFrame:
+    """Reports with a real time, for an airport that is loaded and mapped to a station, on one of the dates ``date_id``."""
+    mapped = station_map.select("airport_code").join(airports.select("airport_code"), "airport_code", "left_semi")
+    return (
+        typed.join(mapped, "airport_code", "left_semi")
+        .join(dates.select(F.col("date_id").alias("observation_date")), "observation_date", "left_semi")
+        .where(F.col("observation_time").isNotNull())
+    )
+
+
 def weather_to_insert(
     reports: DataFrame,
     station_map: DataFrame,
     airports: DataFrame,
-    legs: DataFrame,
+    dates: DataFrame,
     stored_obs: DataFrame,
 ) -> DataFrame:
     """New observations a weather load inserts, with their condition label.
 
-    Reports must be for an airport both mapped to a station and in the airport
-    dimension, on a date some stored leg flies. Among repeats of one airport and
+    Reports must count (``usable_reports``). Among repeats of one airport and
     minute the earliest report in the table wins, and stored ones are skipped.
     """
-    typed = normalize_weather(report_order(reports))
-    mapped = station_map.select("airport_code").join(airports.select("airport_code"), "airport_code", "left_semi")
-    flight_dates = legs.select(F.col("flight_date").alias("observation_date")).distinct()
-    kept = (
-        typed.join(mapped, "airport_code", "left_semi")
-        .join(flight_dates, "observation_date", "left_semi")
-        .where(F.col("observation_time").isNotNull())
-    )
+    kept = usable_reports(normalize_weather(report_order(reports)), station_map, airports, dates)
     firsts = first_per_key(kept, ["airport_code", "observation_time"], ["_file", "_row"], keep_null_keys=False)
     # Only stored reports on the batch's dates can repeat; one value per calendar day.
     days = [r.observation_date for r in firsts.select("observation_date").distinct().collect()]
@@ -758,32 +802,61 @@ def weather_request_plan(airports: DataFrame, station_map: DataFrame, legs: Data
     )
 
 
+def known_dates(w: Warehouse) -> DataFrame:
+    """``date_id`` of the stored calendar, or of the stored legs where no load has written one."""
+    if w.has("date_dim"):
+        return w.read("date_dim", ["date_id"])
+    return w.read("flight_legs").select(F.col("flight_date").alias("date_id")).distinct()
+
+
 def run_weather_load(
-    w: Warehouse, reports: DataFrame, station_map: DataFrame, run_ts: Column, staging: str
+    w: Warehouse,
+    reports: DataFrame,
+    station_map: DataFrame,
+    run_ts: Column,
+    staging: str,
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """Append new observations with fresh ids, log the load, rebuild the hourly table.
+    """Append new observations with fresh ids, log the load, renew the hourly table.
 
-    Returns the inserted observations as read back from storage.
+    ``dates`` are those a report may have; by default the known dates of flights. Only the
+    months that get new observations are built again in the hourly table. Returns the
+    inserted observations as read back from storage.
     """
-    from contrail.plans.weather import build_weather_hourly
-
     spark = w.spark
-    stored = w.read("weather_obs")
-    fresh = weather_to_insert(reports, station_map, w.read("airport_dim"), w.read("flight_legs"), stored)
+    dates = known_dates(w) if dates is None else dates
+    fresh = weather_to_insert(reports, station_map, w.read("airport_dim"), dates, w.read("weather_obs"))
     fresh.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(fresh.schema).parquet(staging)
     w.write("weather_validation", validate_weather(normalize_weather(reports)))
-    base = F.coalesce(stored.agg(F.max("observation_id")).scalar(), F.lit(0))
-    with_ids = ids_by_partition(staged, base, "observation_id")
+    loaded = staged.count()
+    base = reserve_ids(w, "weather_obs", "observation_id", loaded)
+    with_ids = ids_by_partition(staged, F.lit(base), "observation_id")
     w.append("weather_obs", with_ids.select("observation_id", *OBSERVATION_COLUMNS))
-    processed = normalize_weather(reports).agg(F.count(F.lit(1)).alias("rows_processed"))
-    loaded = staged.agg(F.count(F.lit(1)).alias("rows_loaded"))
-    counts = processed.select("rows_processed", loaded.select("rows_loaded").scalar().alias("rows_loaded"))
+    counts = normalize_weather(reports).agg(F.count(F.lit(1)).alias("rows_processed"))
+    counts = counts.withColumn("rows_loaded", F.lit(loaded))
     w.write("load_runs", ledger_entry(w.read("load_runs"), WEATHER_LOAD_NAME, counts, run_ts))
-    w.write("weather_hourly", build_weather_hourly(w.read("weather_obs")))
+    renew_weather_hourly(w, staged)
     return staged
 
 
+def renew_weather_hourly(w: Warehouse, changed: DataFrame) -> None:
+    """Build the hourly weather again for the months of the ``changed`` observations.
+
+    Where there is no hourly table yet, all months are built.
+    """
+    from contrail.plans.weather import build_weather_hourly
+
+    obs = w.read("weather_obs")
+    if w.has("weather_hourly"):
+        # One value per calendar month: a bounded list.
+        starts = [r[0] for r in changed.select(F.trunc("observation_date", "month")).distinct().collect()]
+        if not starts:
+            return
+        obs = in_months(obs, "observation_date", "observation_month", starts)
+    w.write("weather_hourly", build_weather_hourly(obs))
+
+
 def run_full_flight_load(
     w: Warehouse,
     raw: DataFrame,
@@ -793,11 +866,12 @@ def run_full_flight_load(
     staging: str,
     flights_root: str,
 ) -> FlightLoadResult:
-    """Airports and carriers into ``w``, then flights into a new layer at ``flights_root``.
+    """Airports, carriers and calendar into ``w``, then flights into a new layer at ``flights_root``.
 
     The airport load and the flight load both rewrite the ledger, and a layer holds
     one version of a table, so the flight load writes into a layer of its own.
     """
     run_airport_load(w, airport_rows, run_ts)
     run_carrier_build(w, raw, carrier_names, run_ts)
+    run_date_build(w, raw)
     return run_flight_load(w.on_top(flights_root), raw, run_ts, staging)

@@ -6,9 +6,14 @@ a root of its own, so a run never overwrites a table it is reading:
 
 * fact tables (``FACT_TABLES``) are append-only; reading one unions its parts from
   every root of the stack;
+* a table of ``MONTHLY_TABLES`` is replaced month by month: a run writes the months it
+  changes, and reading takes each month from the newest root that has it;
 * every other table is rewritten whole by the run that changes it; reading one takes
   the newest root that has it.
 
+Rows of a fact table can be withdrawn: a run lists them in a small table of
+``WITHDRAWN``, and reading the fact table leaves them out.
+
 Plain Parquet has no transactions: a reader that lists a fact table while a load
 appends to it may see a partial append. Jobs are therefore meant to run one writer at
 a time, and every load is written so that rerunning it after a crash adds nothing
@@ -25,13 +30,23 @@ from pyspark.sql import functions as F
 ABSENT = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 # Append-only fact tables.
-FACT_TABLES = frozenset({"flight_legs", "weather_obs", "rejected_records"})
+FACT_TABLES = frozenset({"flight_legs", "weather_obs", "rejected_records", "id_marks"})
+
+# Tables replaced by month: the partition column and the date it is derived from.
+MONTHLY_TABLES = {"weather_hourly": ("observation_month", "observation_date")}
+
+# The table that lists withdrawn rows of a fact table, and the columns that name a row.
+WITHDRAWN = {
+    "flight_legs": ("withdrawn_legs", ["source_file", "source_row"]),
+    "rejected_records": ("withdrawn_rejects", ["file_name", "row_number", "rejection_reason"]),
+}
 
 # Every table a warehouse may hold, raw inputs included.
 WAREHOUSE_TABLES = [
     "flight_legs",
     "weather_obs",
     "rejected_records",
+    "id_marks",
     "carrier_dim",
     "airport_dim",
     "date_dim",
@@ -126,19 +141,40 @@ class Warehouse:
         paths = [p for p in self._candidates(name) if self._exists(p)]
         if not paths:
             raise FileNotFoundError(f"table {name} is in none of {self.roots}")
-        if name not in FACT_TABLES:
-            paths = paths[:1]
-        frames = [self._open(p) for p in paths]
-        df = frames[0]
-        for other in frames[1:]:
-            df = df.unionByName(other, allowMissingColumns=True)
+        if name in MONTHLY_TABLES:
+            df = self._newest_months(name, paths)
+        else:
+            frames = [self._open(p) for p in (paths if name in FACT_TABLES else paths[:1])]
+            df = frames[0]
+            for other in frames[1:]:
+                df = df.unionByName(other, allowMissingColumns=True)
+        if name in WITHDRAWN and self.has(WITHDRAWN[name][0]):
+            listed, keys = WITHDRAWN[name]
+            df = df.join(self.read(listed), keys, "left_anti").select(*df.columns)
         return df.select(*columns) if columns else df
 
+    def _newest_months(self, name: str, paths: list[str]) -> DataFrame:
+        """Each month's rows from the newest location that has it."""
+        month, day = MONTHLY_TABLES[name]
+        df, taken = None, set()
+        for path in paths:
+            stored = self._open(path)
+            whole = month not in stored.columns
+            # One value per calendar month: a bounded list.
+            own = set() if whole else {r[0] for r in stored.select(month).distinct().collect()}
+            of_row = F.date_format(day, "yyyy-MM") if whole else F.col(month)
+            rows = (stored.where(~of_row.isin(sorted(taken))) if taken else stored).drop(month)
+            df = rows if df is None else df.unionByName(rows)
+            taken |= own
+            if whole:
+                break
+        return df
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a fact table in the newest root (or the shared fact folder).
 
-        Month-partitioned tables (``FACT_PARTITIONS``) get one file per month per append,
-        sorted by date so Parquet row-group statistics serve date filters.
+        Tables of ``FACT_PARTITIONS`` are written by month, sorted by date so Parquet
+        row-group statistics serve date filters.
         """
         if name not in FACT_TABLES:
             raise ValueError(f"{name} is rewritten whole, not appended to")
@@ -153,9 +189,20 @@ class Warehouse:
         """
         if name in FACT_TABLES:
             raise ValueError(f"{name} is append-only")
-        df.write.mode("errorifexists").parquet(self.path(name))
+        if name in MONTHLY_TABLES:
+            month, day = MONTHLY_TABLES[name]
+            _write_by_month(df, month, day, self.path(name), "errorifexists")
+        else:
+            df.write.mode("errorifexists").parquet(self.path(name))
         self._present.pop(self.path(name), None)
 
+    def require_tables(self) -> Warehouse:
+        """Fail when one of the roots holds no table at all, as a mistyped folder does."""
+        for root in self.roots:
+            if not any(self._exists(self.path(name, root)) for name in WAREHOUSE_TABLES):
+                raise FileNotFoundError(f"no warehouse table in {root}")
+        return self
+
 
 def compact(w: Warehouse, root: str, tables: list[str] | None = None) -> Warehouse:
     """Write the current version of every table of ``w`` into the one folder ``root``.
@@ -177,9 +224,12 @@ def compact(w: Warehouse, root: str, tables: list[str] | None = None) -> Warehou
 
 
 def _write_fact(name: str, df: DataFrame, path: str, mode: str) -> None:
-    if name not in FACT_PARTITIONS:
+    if name in FACT_PARTITIONS:
+        _write_by_month(df, *FACT_PARTITIONS[name], path, mode)
+    else:
         df.write.mode(mode).parquet(path)
-        return
-    month, day = FACT_PARTITIONS[name]
+
+
+def _write_by_month(df: DataFrame, month: str, day: str, path: str, mode: str) -> None:
     by_month = df.withColumn(month, F.date_format(day, "yyyy-MM"))
     by_month.hint("rebalance", month).sortWithinPartitions(day).write.mode(mode).partitionBy(month).parquet(path)

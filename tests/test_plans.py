@@ -102,3 +102,52 @@ def test_insert_check_reads_only_the_batch_days(spark, sf_small):
     key_scans = [l for l in plan.splitlines() if "FileScan" in l and "scheduled_dep" in l and "source_file" not in l]
     assert any("2025-11" in l.split("PartitionFilters:")[1].split("]")[0] for l in key_scans if "PartitionFilters:" in l)
     assert any("EqualTo(flight_date,2025-11-03)" in l for l in key_scans)
+
+
+def test_weather_load_renews_only_the_months_it_changes(spark, sf_small):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from contrail.plans import load as ld
+    from contrail.plans.weather import build_weather_hourly
+    from contrail.session import scratch_dir
+    from tests.helpers import normalized
+
+    base = Warehouse(spark, sf_small)
+    w = base.on_top(scratch_dir(spark, "layer"))
+    obs = base.read("weather_obs")
+    w.append("weather_obs", obs.limit(0))
+    w.write("weather_hourly", build_weather_hourly(obs))
+    # A made-up observation in a month that has others.
+    extra = obs.where("observation_date >= date'2025-05-01'").orderBy("observation_time").limit(1)
+    extra = extra.withColumns({"observation_id": F.lit(-1).cast("long"), "observation_time": F.col("observation_time") + F.expr("interval 1 second")})
+    later = w.on_top(scratch_dir(spark, "layer"))
+    later.append("weather_obs", extra)
+    ld.renew_weather_hourly(later, extra)
+    written = spark.read.parquet(later.path("weather_hourly"))
+    assert {r[0] for r in written.select("observation_month").distinct().collect()} == {"2025-05"}
+    whole = build_weather_hourly(later.read("weather_obs"))
+    assert normalized(map(tuple, later.read("weather_hourly").collect())) == normalized(map(tuple, whole.collect()))
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        month = ld.in_months(later.read("weather_obs"), "observation_date", "observation_month", [dt.date(2025, 5, 1)])
+        scans = [line for line in executed_plan(month).splitlines() if "FileScan" in line]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert scans and all("observation_date,2025-05-01" in line or "2025-05-01" in line for line in scans)
+    assert any("2025-05" in line.split("PartitionFilters: ")[1].split("]")[0] for line in scans)
+
+
+def test_ids_follow_a_mark_and_not_the_stored_rows(spark, sf_small):
+    from contrail.plans import load as ld
+    from contrail.session import scratch_dir
+
+    base = Warehouse(spark, sf_small)
+    w = base.on_top(scratch_dir(spark, "layer"))
+    largest = base.read("flight_legs").agg({"flight_id": "max"}).first()[0]
+    assert ld.reserve_ids(w, "flight_legs", "flight_id", 10) == largest
+    # Without the column the stored legs cannot be asked.
+    assert ld.reserve_ids(w, "flight_legs", "no_such_column", 5) == largest + 10
+    assert ld.reserve_ids(w, "flight_legs", "no_such_column", 0) == largest + 15
