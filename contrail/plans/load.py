@@ -468,6 +468,17 @@ def assign_flight_ids(w: Warehouse, inserted: DataFrame, batch: DataFrame) -> Da
     return ids_by_group_span(inserted, spans, "file_name", "row_number", F.lit(base), "flight_id")
 
 
+def leg_rows(with_ids: DataFrame, run_ts: Column) -> DataFrame:
+    """Rows as the fact table stores them, with the file and row they come from."""
+    return with_ids.select(
+        "flight_id",
+        *LEG_COLUMNS,
+        F.col("file_name").alias("source_file"),
+        F.col("row_number").alias("source_row"),
+        run_ts.alias("created_at"),
+    )
+
+
 def file_counts(flagged: DataFrame) -> DataFrame:
     """Per file: rows processed, rejected, and loaded (processed minus rejected)."""
     per = flagged.groupBy("file_name").agg(
@@ -657,16 +668,7 @@ def run_flight_load(
     valid = staged.where(F.col("rejection_reason").isNull()).select(*FILE_ORDER, *LEG_COLUMNS)
     inserted = legs_to_insert(valid, stored_legs)
     with_ids = assign_flight_ids(w, inserted, staged.select(*FILE_ORDER))
-    w.append(
-        "flight_legs",
-        with_ids.select(
-            "flight_id",
-            *LEG_COLUMNS,
-            F.col("file_name").alias("source_file"),
-            F.col("row_number").alias("source_row"),
-            run_ts.alias("created_at"),
-        ),
-    )
+    w.append("flight_legs", leg_rows(with_ids, run_ts))
 
     rejects = quarantine_rows(staged).withColumn("rejected_at", run_ts)
     if w.has("rejected_records"):
@@ -684,6 +686,8 @@ def run_flight_load(
     # Legs the fact folder holds for this batch's files (a file loads once, so these
     # are the legs loaded for it, a retry's included).
     appended = w.location(w.path("flight_legs"))
+    if appended is not None and w.has("withdrawn_legs"):
+        appended = appended.join(w.read("withdrawn_legs"), ["source_file", "source_row"], "left_anti")
     batch_files = counts.select(F.col("file_name").alias("source_file"))
     if appended is None:
         inserted_per_file = counts.select("file_name", F.lit(0).cast("bigint").alias("rows_inserted"))

@@ -11,6 +11,8 @@ a warehouse layer of its own. The layer only counts once the batch commits it:
 * every layer holds a full copy of the small rewritable tables (dimensions,
   calendar, ledger), so a batch reads the base, the shared facts and only the
   newest committed layer, however many batches came before;
+* a carrier can become known only by a later file; the rows that earlier batches rejected
+  for it are then judged again, so the tables are those of one load over all files;
 * a batch whose id is already committed is skipped, so Spark replaying the last
   batch after a restart repeats nothing, and a layer left by a crash before its
   commit is never read.
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.plans import load as ld
+from contrail.plans.readmit import of_new_carriers, readmit
 from contrail.sources.raw_files import scan_flight_csv
 from contrail.sources.warehouse import Warehouse
 
@@ -43,13 +46,27 @@ class LayerLog:
         self.root = root.rstrip("/")
         self.table = f"{self.root}/_commits"
 
-    def committed(self) -> list[tuple[int, str]]:
-        """Committed (batch_id, layer) pairs in batch order; one small row per batch."""
-        probe = Warehouse(self.spark, self.root)
-        if not probe._exists(self.table):
-            return []
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.table).orderBy("batch_id").collect()
-        return [(r.batch_id, r.layer) for r in rows]
+    def _commits(self) -> DataFrame | None:
+        return Warehouse(self.spark, self.root).location(self.table)
+
+    def newest(self) -> tuple[int, str] | None:
+        """The newest committed (batch_id, layer). Batches commit in order."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        last = commits.agg(F.max(F.struct("batch_id", "layer")).alias("last")).first()["last"]
+        return last and (last["batch_id"], last["layer"])
+
+    def is_committed(self, batch_id: int) -> bool:
+        newest = self.newest()
+        return newest is not None and newest[0] >= batch_id
+
+    def staged_rows(self) -> DataFrame | None:
+        """The flagged rows of all committed batches, or None before the first."""
+        commits = self._commits()
+        # One row per batch: a bounded list.
+        layers = [] if commits is None else [r["layer"] for r in commits.where("batch_id >= 0").collect()]
+        return self.spark.read.parquet(*[f"{layer.removesuffix(LATE)}/{STAGED}" for layer in layers]) if layers else None
 
     def commit(self, batch_id: int, layer: str) -> None:
         row = self.spark.createDataFrame([(batch_id, layer)], COMMIT_SCHEMA)
@@ -65,20 +82,20 @@ class LayerLog:
     def warehouse(self, base: Warehouse) -> Warehouse:
         """The base, the shared facts and the newest committed layer."""
         w = base.with_fact_root(self.facts)
-        committed = self.committed()
-        if committed:
-            w = w.on_top(committed[-1][1])
-        return w
+        newest = self.newest()
+        return w.on_top(newest[1]) if newest else w
 
     def results(self) -> DataFrame:
-        """Load counts of each file over all committed batches; those of a later batch include the earlier ones."""
-        layers = [layer for batch_id, layer in self.committed() if batch_id >= 0]
-        if not layers:
+        """Load counts of each file over all committed batches, as the newest layer has them."""
+        newest = self.newest()
+        if newest is None or newest[0] < 0:
             return self.spark.createDataFrame([], RESULT_SCHEMA)
-        batches = self.spark.read.schema(RESULT_SCHEMA).parquet(*[f"{l}/load_results.parquet" for l in layers])
-        return batches.groupBy("file_name").agg(*[F.max(c).alias(c) for c in RESULT_SCHEMA.names[1:]])
+        return Warehouse(self.spark, newest[1]).read("load_results")
 
 
+# Where a layer keeps its flagged rows, and what it adds for rows that were judged again.
+STAGED, LATE = "_staged", "/late"
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -91,7 +108,7 @@ RESULT_SCHEMA = T.StructType(
 
 
 # Rewritable tables every layer carries forward, so the newest layer is complete.
-CARRIED_TABLES = ["airport_dim", "carrier_dim", "date_dim", "load_runs"]
+CARRIED_TABLES = ["airport_dim", "carrier_dim", "date_dim", "load_runs", "withdrawn_legs", "withdrawn_rejects"]
 
 
 def carry_forward(w: Warehouse) -> None:
@@ -105,7 +122,7 @@ def prepare_stream_base(
     base: Warehouse, log: LayerLog, airport_rows: DataFrame, run_ts: Column
 ) -> None:
     """Load the airport file once, as the stream's first committed layer (batch -1)."""
-    if any(batch_id == -1 for batch_id, _ in log.committed()):
+    if log.is_committed(-1):
         return
     layer = log.new_layer(-1)
     w = log.warehouse(base).on_top(layer)
@@ -186,25 +203,60 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
+def _readmit_late_rows(
+    log: LayerLog, before: Warehouse, w: Warehouse, files: DataFrame, run_ts: Column
+) -> tuple[Warehouse, DataFrame]:
+    """Readmit rows of earlier batches whose carrier only this batch has made known.
+
+    Returns the warehouse and the counts per file after that. Without a new carrier, which is
+    the rule, earlier batches are not read.
+    """
+    known = before.read("carrier_dim").select("carrier_code")
+    # Airlines that are new in one batch: a handful.
+    carriers = [r[0] for r in w.read("carrier_dim").join(known, "carrier_code", "left_anti").select("carrier_code").collect()]
+    staged = log.staged_rows() if carriers else None
+    if staged is None:
+        return w, files
+    late = of_new_carriers(staged, carriers)
+    if late.isEmpty():
+        return w, files
+    w = w.on_top(f"{w.root}{LATE}")
+    moved = readmit(w, late, run_ts, f"{w.root}/_readmitted", replace_later=True).where("outcome != 'rejected'")
+    moved = moved.groupBy("file_name").agg(F.count("*").alias("_moved"))
+    legs = w.read("flight_legs").groupBy(F.col("source_file").alias("file_name")).agg(F.count("*").alias("_legs"))
+    n = F.coalesce("_moved", F.lit(0))
+    counted = files.join(moved, "file_name", "left").join(legs, "file_name", "left").select(
+        "file_name",
+        "rows_processed",
+        (F.col("rows_rejected") - n).alias("rows_rejected"),
+        (F.col("rows_loaded") + n).alias("rows_loaded"),
+        F.coalesce("_legs", F.lit(0)).alias("rows_inserted"),
+    )
+    return w, counted
+
+
 def _run(spark, stream, rows_of, base, output_root, checkpoint, airport_rows, carrier_names, run_ts) -> DataFrame:
     run_ts = run_ts if run_ts is not None else ld.run_timestamp()
     log = LayerLog(spark, output_root)
     prepare_stream_base(base, log, airport_rows, run_ts)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if any(b == batch_id for b, _ in log.committed()):
+        if log.is_committed(batch_id):
             return
         rows = rows_of(batch)
         layer = log.new_layer(batch_id)
-        w = log.warehouse(base).on_top(layer)
+        before, earlier = log.warehouse(base), log.results()
+        w = before.on_top(layer)
         ld.run_carrier_build(w, rows, carrier_names, run_ts)
         # A file may land in parts, so only the ledger before the stream tells which are done.
         result = ld.run_flight_load(
-            w, rows, run_ts, f"{layer}/_staged", done=base.read("load_runs"), earlier=log.results()
+            w, rows, run_ts, f"{layer}/{STAGED}", done=base.read("load_runs"), earlier=earlier
         )
-        result.files.write.mode("errorifexists").parquet(f"{layer}/load_results.parquet")
+        files = result.files.unionByName(earlier.join(result.files.select("file_name"), "file_name", "left_anti"))
+        w, files = _readmit_late_rows(log, before, w, files, run_ts)
+        w.write("load_results", files.select(*RESULT_SCHEMA.names))
         carry_forward(w)
-        log.commit(batch_id, layer)
+        log.commit(batch_id, w.root)
 
     query = (
         stream.writeStream.foreachBatch(load_batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contrail.plans import load as ld
+from contrail.plans.readmit import of_new_carriers
 from contrail.session import scratch_dir
 from contrail.sources.warehouse import Warehouse
 from contrail.streaming.flight_stream import committed_warehouse, stream_load_flights
@@ -98,3 +99,64 @@ def test_counts_of_file_parts_add_up(spark):
     ledger, total = ld.with_earlier_parts(runs, now, done, earlier)
     assert {tuple(r) for r in total.collect()} == {("new", 12, 3, 9), ("old", 4, 1, 3), ("first", 2, 0, 2)}
     assert {(r.file_name, r.rows_processed) for r in ledger.collect()} == {("new", 12), ("old", None), ("other", 9)}
+
+
+def test_carrier_that_a_later_file_brings(spark, sf_small):
+    base = Warehouse(spark, sf_small)
+    leg = base.read("flight_legs").where("NOT cancelled AND flight_number IS NOT NULL AND scheduled_dep IS NOT NULL").first()
+    fields = {raw: None if leg[name] is None else str(leg[name]) for raw, name, kind in ld.LEG_FIELDS if kind != "flag"}
+
+    def row(file, number, carrier, flight, **other):
+        return (file, number, *(fields | {"Reporting_Airline": carrier, "Flight_Number_Reporting_Airline": flight} | other).values())
+
+    # Made-up rows: a carrier spelled with a space until the third file brings its clean code.
+    rows = [
+        row("a.csv", 0, "Q1 ", "1", Tail_Number="first"),
+        row("a.csv", 1, "Q1 ", "2", Origin="?"),
+        row("a.csv", 2, "Q1 ", "3"),
+        row("a.csv", 3, "Q1 ", "3"),
+        row("b.csv", 0, leg.carrier_code, "9001"),
+        row("b.csv", 1, "Q2 ", "1"),
+        row("c.csv", 0, "Q1", "1", Tail_Number="later"),
+        row("c.csv", 1, "Q1", "4"),
+        row("d.csv", 0, "Q1 ", "4"),
+    ]
+    schema = ", ".join(["file_name string", "row_number int", *[f"{name} string" for name in fields]])
+    raw = spark.createDataFrame(rows, schema)
+    landing, out_root = scratch_dir(spark, "landing"), scratch_dir(spark, "stream")
+    land(spark, raw, landing)
+    streamed = stream_load_flights(
+        spark, landing, raw.schema, base, out_root, scratch_dir(spark, "ckpt"), base.read("airport_rows"), base.read("carrier_names")
+    )
+    batch = ld.run_full_flight_load(
+        base.on_top(scratch_dir(spark, "layer")), raw, base.read("airport_rows"), base.read("carrier_names"),
+        ld.run_timestamp(), scratch_dir(spark, "staged"), scratch_dir(spark, "layer"),
+    )
+    counts = {tuple(r) for r in streamed.collect()}
+    assert counts == {tuple(r) for r in batch.files.collect()}
+    assert ("a.csv", 4, 1, 3, 2) in counts and ("c.csv", 2, 0, 2, 1) in counts
+    after = committed_warehouse(spark, base, out_root)
+    for table, columns in {
+        "flight_legs": [*ld.LEG_COLUMNS, "source_file", "source_row"],
+        "rejected_records": ["file_name", "row_number", "raw_data", "rejection_reason"],
+        "load_runs": ["file_name", "source", "rows_processed", "rows_loaded", "rows_rejected", "status"],
+        "carrier_dim": ["carrier_code", "carrier_name", "dot_id"],
+        "date_dim": ["date_id"],
+    }.items():
+        one, two = after.read(table).select(*columns), batch.warehouse.read(table).select(*columns)
+        assert one.exceptAll(two).collect() == [] and two.exceptAll(one).collect() == [], table
+    ids = after.read("flight_legs").select("flight_id")
+    assert ids.distinct().count() == ids.count()
+
+
+def test_reasons_without_the_late_carrier(spark):
+    # Made-up reasons.
+    rows = [
+        ("Q1", ["Unknown carrier"], "Unknown carrier: Q1"),
+        ("Q1", ["Unknown dest airport", "Unknown carrier", "Unknown date"], "Unknown dest airport: X; Unknown carrier: Q1; Unknown date: nan"),
+        ("Q1", ["Unknown carrier", "Unknown date"], "Unknown carrier: Q1; Unknown date: nan"),
+        ("Q2", ["Unknown carrier"], "Unknown carrier: Q2"),
+    ]
+    flagged = spark.createDataFrame(rows, "carrier_code string, failures array<string>, rejection_reason string")
+    found = [r["rejection_reason"] for r in of_new_carriers(flagged, ["Q1"]).collect()]
+    assert found == [None, "Unknown dest airport: X; Unknown date: nan", "Unknown date: nan"]
