@@ -47,6 +47,31 @@ def section(
     )
 
 
+def item(name: str, order: list[Column], values: dict[str, Column]) -> Column:
+    """An item of section ``name`` as a value, for rows that ``sections_of`` numbers.
+
+    ``order`` holds a number and a text; NULL comes first.
+    """
+    number, text = order
+    return F.struct(
+        F.lit(name).alias("section"),
+        number.cast("double").alias("_number"),
+        text.alias("_text"),
+        F.to_json(F.struct(*[value.alias(key) for key, value in values.items()]), JSON_OPTIONS).alias("item"),
+    )
+
+
+def sections_of(df: DataFrame, items: Column, partition: list[str] | None = None) -> DataFrame:
+    """Sections out of one result: each row of ``df`` gives an array of ``item`` values.
+
+    An aggregate with grouping sets can so fill several sections from one scan.
+    """
+    partition = partition or []
+    rows = df.select(*partition, F.inline(items))
+    window = Window.partitionBy(*partition, "section").orderBy("_number", "_text")
+    return rows.select(*partition, "section", F.row_number().over(window).alias("position"), "item")
+
+
 def answer(sections: list[DataFrame]) -> DataFrame:
     """Stack sections built by ``section`` into one answer table."""
     return reduce(lambda a, b: a.unionByName(b), sections)

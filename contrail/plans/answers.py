@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.functions import calendar
 from contrail.functions import measures as m
 from contrail.functions import weather as wxf
-from contrail.operators.answers import JSON_OPTIONS, answer, error_json, json_object, section
+from contrail.operators.answers import JSON_OPTIONS, answer, error_json, item, json_object, section, sections_of
 from contrail.plans import flights as fl
 from contrail.plans import weather as wx
 
@@ -50,15 +51,20 @@ def carrier_details(legs: DataFrame, carriers: DataFrame, code: str | None = Non
         carrier_items = section(
             "carrier", carriers, [F.lit(1)], ["carrier_code"], ["carrier_code", "carrier_name"]
         )
-    breakdown = fl.carrier_delay_breakdown(legs, carriers, code)
-    trend = fl.carrier_monthly_trend(legs, carriers, code)
-    return answer(
-        [
-            carrier_items,
-            section("delay_breakdown", breakdown, [F.lit(1)], ["carrier_code"], BREAKDOWN_COLUMNS),
-            section("monthly_trend", trend, [F.col("month")], ["carrier_code"], TREND_COLUMNS),
-        ]
+    # One scan of the legs feeds both sections: a group per carrier, and one per carrier and month.
+    keyed = fl.filter_legs(legs, carrier=code).withColumn("month", F.month("flight_date"))
+    late = [m.mean_1dp(F.when(F.col("arr_delay_15"), F.col(c))).alias(f"avg_{c}") for c, _ in fl.DELAY_CAUSES]
+    groups = keyed.groupingSets([["carrier_code"], ["carrier_code", "month"]], "carrier_code", "month").agg(
+        F.grouping("month").alias("_whole"), m.count_true("arr_delay_15").alias("_late"),
+        m.total_flights(), m.avg_delay(), m.cancel_rate(), *late,
     )
+    known = groups.join(carriers.select("carrier_code", "carrier_name"), "carrier_code")
+    known = known.withColumn("month_name", calendar.month_name_of_number("month"))
+    text = F.lit("")
+    breakdown = item("delay_breakdown", [F.lit(1), text], {c: F.col(c) for c in BREAKDOWN_COLUMNS})
+    trend = item("monthly_trend", [F.col("month"), text], {c: F.col(c) for c in TREND_COLUMNS})
+    items = F.when(F.col("_whole") == 0, F.array(trend)).when(F.col("_late") > 0, F.array(breakdown))
+    return answer([carrier_items, sections_of(known, items, ["carrier_code"])])
 
 
 def carrier_reports(legs: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -158,17 +164,23 @@ def write_reports(reports: DataFrame, path: str) -> DataFrame:
 
 def delay_patterns(legs: DataFrame, carrier: str | None = None, origin: str | None = None) -> DataFrame:
     """Weekday, month and delay-cause patterns, one optional carrier and origin filter for all."""
-    return answer(
-        [
-            section("by_day_of_week", fl.delay_by_day_of_week(legs, carrier, origin), [F.col("day_of_week")]),
-            section("by_month", fl.delay_by_month(legs, carrier, origin), [F.col("month")]),
-            section(
-                "delay_type_breakdown",
-                fl.delay_type_breakdown(legs, carrier, origin),
-                [F.col("flights_affected").desc_nulls_first(), F.col("delay_type")],
-            ),
-        ]
+    # One scan of the legs feeds all sections: a group per weekday, one per month, and one of all.
+    keyed = fl.filter_legs(legs, carrier, origin).withColumns(
+        {"day_of_week": calendar.day_of_week("flight_date"), "month": F.month("flight_date")}
+    )
+    groups = keyed.groupingSets([["day_of_week"], ["month"], []], "day_of_week", "month").agg(
+        F.grouping("day_of_week").alias("_no_day"), F.grouping("month").alias("_no_month"),
+        m.total_flights(), m.avg_delay(), m.delayed_pct(), *fl.cause_sums(),
     )
+    measures = {c: F.col(c) for c in ("total_flights", "avg_delay", "delayed_pct")}
+    day, month, text = F.col("day_of_week"), F.col("month"), F.lit("")
+    by_day = item("by_day_of_week", [day, text], {"day_of_week": day, "day_name": fl.weekday_name(day)} | measures)
+    by_month = item("by_month", [month, text], {"month": month, "month_name": calendar.month_name_of_number("month")} | measures)
+    causes = [
+        item("delay_type_breakdown", [-cause["flights_affected"], cause["delay_type"]], cause) for cause in fl.cause_measures()
+    ]
+    items = F.when(F.col("_no_day") == 0, F.array(by_day)).when(F.col("_no_month") == 0, F.array(by_month))
+    return sections_of(groups, items.otherwise(F.array(*causes)))
 
 
 def route_info(

@@ -181,6 +181,11 @@ def cancellation_causes(legs: DataFrame) -> DataFrame:
 _A_MONDAY = "2024-01-01"
 
 
+def weekday_name(number: Column) -> Column:
+    """Name of a weekday number, Monday 0 to Sunday 6."""
+    return calendar.day_name(F.date_add(F.lit(_A_MONDAY).cast("date"), number))
+
+
 def delay_by_day_of_week(legs: DataFrame, carrier: str | None = None, origin: str | None = None) -> DataFrame:
     """Delay pattern by weekday, Monday 0 to Sunday 6."""
     per_day = (
@@ -188,9 +193,8 @@ def delay_by_day_of_week(legs: DataFrame, carrier: str | None = None, origin: st
         .groupBy(calendar.day_of_week("flight_date").alias("day_of_week"))
         .agg(m.total_flights(), m.avg_delay(), m.delayed_pct())
     )
-    name = calendar.day_name(F.date_add(F.lit(_A_MONDAY).cast("date"), F.col("day_of_week")))
     return per_day.select(
-        "day_of_week", name.alias("day_name"), "total_flights", "avg_delay", "delayed_pct"
+        "day_of_week", weekday_name(F.col("day_of_week")).alias("day_name"), "total_flights", "avg_delay", "delayed_pct"
     ).orderBy("day_of_week")
 
 
@@ -224,6 +228,25 @@ def delay_by_dep_hour(legs: DataFrame, carrier: str | None = None, origin: str |
     return per_hour.orderBy("dep_hour")
 
 
+def cause_sums() -> list[Column]:
+    """Aggregates over legs: for each delay cause the late legs it touched (value > 0) and their mean."""
+    late = F.col("arr_delay_15")
+    sums = []
+    for c, _ in DELAY_CAUSES:
+        touched = F.col(c) > 0
+        n = F.sum(F.when(late, F.when(touched, F.lit(1)).otherwise(F.lit(0)))).cast("bigint")
+        sums += [n.alias(f"n_{c}"), m.mean_1dp(F.when(late & touched, F.col(c))).alias(f"avg_{c}")]
+    return sums
+
+
+def cause_measures() -> list[dict[str, Column]]:
+    """The result columns of each delay cause, from ``cause_sums``."""
+    return [
+        {"delay_type": F.lit(label), "flights_affected": F.col(f"n_{c}"), "avg_minutes": F.col(f"avg_{c}")}
+        for c, label in DELAY_CAUSES
+    ]
+
+
 def delay_type_breakdown(legs: DataFrame, carrier: str | None = None, origin: str | None = None) -> DataFrame:
     """For each of the five delay causes, late legs it touched (value > 0) and their mean.
 
@@ -231,27 +254,9 @@ def delay_type_breakdown(legs: DataFrame, carrier: str | None = None, origin: st
     are then unfolded from that one row. Over no late leg both measures are NULL.
     """
     late = filter_legs(legs, carrier=carrier, origin=origin).where(F.col("arr_delay_15"))
-    sums = late.agg(
-        *[
-            agg
-            for c, _ in DELAY_CAUSES
-            for agg in (
-                m.sum_true(F.col(c) > 0).alias(f"n_{c}"),
-                m.mean_1dp(F.when(F.col(c) > 0, F.col(c))).alias(f"avg_{c}"),
-            )
-        ]
-    )
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(label).alias("delay_type"),
-                F.col(f"n_{c}").alias("flights_affected"),
-                F.col(f"avg_{c}").alias("avg_minutes"),
-            )
-            for c, label in DELAY_CAUSES
-        ]
-    )
-    return sums.select(F.inline(rows)).orderBy(F.col("flights_affected").desc_nulls_first(), "delay_type")
+    rows = [F.struct(*[value.alias(name) for name, value in cause.items()]) for cause in cause_measures()]
+    causes = late.agg(*cause_sums()).select(F.inline(F.array(*rows)))
+    return causes.orderBy(F.col("flights_affected").desc_nulls_first(), "delay_type")
 
 
 # ---------------------------------------------------------------- routes

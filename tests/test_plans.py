@@ -40,6 +40,12 @@ def test_delay_type_breakdown_scans_once(spark, sf_small):
     assert count(executed_plan(jobs.delay_type_breakdown(spark, sf_small)), "FileScan") == 1
 
 
+@pytest.mark.parametrize("name", ["delay_patterns", "carrier_details"])
+def test_bundled_answers_scan_the_legs_once(spark, sf_small, name):
+    plan = executed_plan(getattr(jobs, name)(spark, sf_small)).split("== Initial Plan ==")[0]
+    assert sum("FileScan" in line and "flight_legs" in line for line in plan.splitlines()) == 1
+
+
 def test_weather_impact_reads_legs_and_weather_once(spark, sf_small):
     assert count(executed_plan(jobs.weather_impact(spark, sf_small)), "FileScan") == 2
 
