@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.session import scratch_dir
+
 # Fields of an on-time CSV file the load reads, bound by header name. Files may hold
 # them in any order, hold others besides, or lack some; a missing one reads as NULL.
 FLIGHT_CSV_FIELDS = [
@@ -67,10 +69,6 @@ AIRPORT_FILE_FIELDS = [
 ]
 
 
-# A field that every flight file has, by which header lines are found.
-HEADER_FIELD = "FlightDate"
-
-
 def _positional_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
@@ -85,20 +83,19 @@ def scan_flight_csv(spark: SparkSession, directory: str | list[str], columns: li
 
     The files are read headerless and split as usual, in two passes:
 
-    1. an aggregate with one row per split gives its line count and its first line,
-       which for a file's first split is the header;
-    2. the lines are read again, each placed in its file by its offset within its
-       split plus the line counts of the file's earlier splits, and each field is
-       taken from the position the file's header gives it.
+    1. plain text, reduced to one row per split: its line count and, for a file's first
+       split, the header. This small table is stored in the shared checkpoint folder;
+    2. the lines as CSV, each placed in its file by its offset within its split plus the
+       line counts of the file's earlier splits, and each field taken from the position the
+       file's header gives it.
 
     Lines of a split get consecutive ids, which is what makes the offsets exact. Only
-    small per-split and per-file tables are joined back, so no task ever holds a
-    whole file.
+    the small table is joined back, so no task ever holds a whole file.
     """
     wanted = columns or FLIGHT_CSV_FIELDS
+    layout = _file_layout(spark, directory)
     # The widest header says how many positions a line can have.
-    headers = spark.read.option("pathGlobFilter", "*.csv").text(directory).where(F.col("value").contains(HEADER_FIELD))
-    width = headers.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    width = layout.agg(F.max(F.size("_header"))).first()[0] or 1
     reader = (
         spark.read.schema(_positional_schema(width))
         .option("maxColumns", width + 1)
@@ -109,40 +106,16 @@ def scan_flight_csv(spark: SparkSession, directory: str | list[str], columns: li
         .option("pathGlobFilter", "*.csv")
     )
     values = [F.col(f"_c{i}") for i in range(width)]
-    lines = (
-        reader.csv(directory)
-        .select(
-            F.array(*values).alias("_v"),
-            F.col("_metadata.file_name").alias("_file"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_line"),
-        )
-        .where(~F.lower(F.col("_file")).contains("airport"))
-    )
-    splits = lines.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("_line").alias("_first_line"),
-        F.min_by("_v", "_line").alias("_head"),
-    )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    first_split = Window.partitionBy("_path").orderBy("_block")
-    layout = splits.select(
-        "_path",
-        "_block",
-        "_first_line",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.first("_head").over(first_split).alias("_header"),
-    ).select(
-        "_path",
-        "_block",
-        "_first_line",
-        "_offset",
-        *[F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(wanted)],
-    )
-    positioned = lines.join(layout, ["_path", "_block"]).withColumn(
-        "_pos", F.col("_offset") + F.col("_line") - F.col("_first_line")
+    lines = reader.csv(directory).select(
+        F.array(*values).alias("_v"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
     )
+    places = [F.array_position("_header", name).cast("int").alias(f"_p{i}") for i, name in enumerate(wanted)]
+    positioned = lines.join(layout.select("_path", "_block", "_first_line", "_offset", *places), ["_path", "_block"])
+    positioned = positioned.withColumn("_pos", F.col("_offset") + F.col("_line") - F.col("_first_line"))
     fields = [
         F.when(F.col(f"_p{i}") > 0, F.element_at("_v", F.col(f"_p{i}"))).alias(name)
         for i, name in enumerate(wanted)
@@ -154,6 +127,40 @@ def scan_flight_csv(spark: SparkSession, directory: str | list[str], columns: li
     )
 
 
+def _file_layout(spark: SparkSession, directory: str | list[str]) -> DataFrame:
+    """Per split of each flight file: the id of its first line, how many lines come before it in
+    the file, and the field names of the file's header.
+
+    The text is split as the CSV reader splits it, and that reader skips blank lines too, so
+    a line has the same id in both.
+    """
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(directory)
+    lines = lines.where(F.col("value").rlike("[^\\x00-\\x20]")).select(
+        "value",
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_line"),
+    )
+    splits = lines.where(~F.lower("_file").contains("airport")).groupBy("_path", "_block").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_line").alias("_first_line"),
+        F.min_by(F.when(F.col("_block") == 0, F.col("value")), "_line").alias("_head"),
+    )
+    order = Window.partitionBy("_path").orderBy("_block")
+    names = F.split(F.regexp_replace(F.first("_head").over(order), "[\"\\s\\uFEFF]", ""), ",")
+    layout = splits.select(
+        "_path",
+        "_block",
+        "_first_line",
+        F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        names.alias("_header"),
+    )
+    path = scratch_dir(spark, "file-layout")
+    layout.write.parquet(path)
+    return spark.read.schema(layout.schema).parquet(path)
+
+
 def scan_airports_dat(spark: SparkSession, path: str) -> DataFrame:
     """The headerless, quoted, 14-field airport file as text; ``\\N`` and quoted empty
     fields read as NULL."""

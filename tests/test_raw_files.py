@@ -50,6 +50,23 @@ def test_flight_csv_row_numbers_hold_across_file_splits(spark):
     assert all(int(r.FlightDate) == r.row_number for r in rows)
 
 
+def test_blank_lines_and_wide_headers_do_not_shift_rows(spark):
+    folder = tempfile.mkdtemp(prefix="landed-", dir="/tmp")
+    header = [f'"Other{i}"' for i in range(90)] + ['"Dest"', '"FlightDate"']
+    for name, n in {"one.csv": 3000, "two.csv": 700}.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(",".join(header) + "\r\n\r\n")
+            for i in range(n):
+                f.write(",".join(["x"] * 90 + [name, str(i)]) + "\r\n" + "  \r\n" * (i % 7 == 0))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        rows = scan_flight_csv(spark, folder, ["FlightDate", "Dest", "Origin"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 3700
+    assert all(int(r.FlightDate) == r.row_number and r.Dest == r.file_name and r.Origin is None for r in rows)
+
+
 def test_airports_dat_reads_missing_markers_as_null(spark):
     folder = tempfile.mkdtemp(prefix="landed-", dir="/tmp")
     path = os.path.join(folder, "airports.dat")
