@@ -28,7 +28,7 @@ SHINGLE_WORDS = 4
 CUTS = 4
 # For the cost of an index: what a chance match costs against a row, and the share of a
 # text that may come from passages which many documents have.
-MATCH_COST, COMMON_SHARE = 100.0, 0.5
+MATCH_COST, COMMON_SHARE = 10.0, 0.5
 # Bits of the sketch that bounds how far two sets differ.
 SKETCH_BITS = 1024
 REMEMBERED_WORDS = 500_000
@@ -79,35 +79,47 @@ def size_bands(percent: int = PERCENT) -> np.ndarray:
 
 
 @lru_cache(maxsize=None)
-def segments_of(band: int, percent: int = PERCENT) -> tuple[int, int]:
-    """How many segments a band has, and how many of them list one-element deletions.
+def segments_of(band: int, percent: int = PERCENT) -> tuple[int, int, int]:
+    """How many segments a band has, how many of them list one-element deletions, and how many are spare.
 
     A similar pair whose smaller set is in the band differs in at most ``most`` elements.
-    A plain segment uses up one difference, one with deletions two.
+    A plain segment uses up one difference, one with deletions two. Agreeing in an empty
+    segment tells nothing, so there are spare segments for the empty ones to expect.
     """
     starts = size_bands(percent)
     size, largest = int(starts[band]), int(starts[band + 1]) - 1
     most = largest * (100 - percent) // percent
 
+    def spare(deleting: int) -> int:
+        in_one = size / (most + 1 - deleting)
+        empty = (most + 1 - 2 * deleting + 2 * deleting * (1 + in_one)) * np.exp(-in_one)
+        return int(np.ceil(empty + 2 * np.sqrt(empty))) if empty > 0.25 else 0
+
     def cost(deleting: int) -> float:
         count = most + 1 - deleting
         in_one = size / count
-        rows = count + deleting * in_one
+        rows = count + spare(deleting) + deleting * in_one
         return rows + MATCH_COST * (
             (count - deleting) * COMMON_SHARE**in_one + deleting * COMMON_SHARE ** max(0.0, in_one - 1)
         )
 
-    choices = range(0, (most + 1) // 2 + 1)
-    deleting = min(choices if len(choices) < 50 else [0], key=cost)
-    return most + 1 - deleting, deleting
+    # The cost has one valley, and a large set's is at its first steps.
+    deleting = 0
+    while 2 * (deleting + 1) <= most + 1 and cost(deleting + 1) < cost(deleting):
+        deleting += 1
+    return most + 1 - deleting + spare(deleting), deleting, spare(deleting)
 
 
 def index_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of a set. Two similar sets have one in common."""
+    """Keys of a set. Two similar sets have one in common.
+
+    They agree in one more segment than are spare. So they meet in the first cut, unless both
+    have more empty segments than that; such sets go through further cuts.
+    """
     own = int(np.searchsorted(size_bands(percent), len(elements), side="right")) - 1
     keys = []
     for band in {own, max(0, own - 1)}:
-        count, deleting = segments_of(band, percent)
+        count, deleting, spare = segments_of(band, percent)
         for cut in range(CUTS):
             values = elements if cut == 0 else np.sort(mixed(elements, cut))
             segment = ((values >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
@@ -127,7 +139,8 @@ def index_keys(elements: np.ndarray, percent: int = PERCENT) -> np.ndarray:
             keep = slice(None) if last else left > 0
             salt = (band * CUTS + cut) * 2_000_003
             keys.append(mixed(every[keep] ^ mixed(names[keep], salt)))
-            if sizes[:deleting].min(initial=2) > 1 and sizes[deleting:].min(initial=1) > 0:
+            # One difference may be left out of a segment with deletions, which counts twice.
+            if 2 * (sizes[:deleting] < 2).sum() + (sizes[deleting:] < 1).sum() <= spare:
                 break
     return np.unique(np.concatenate(keys))
 
@@ -177,49 +190,50 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
                 )
                 own["n_shingles"] = pd.array(list(map(len, sets)), "Int64")
                 own["text_id"] = rows["text_id"].astype("Int64").array
+                own["sketch"] = list(map(parity_sketch, sets))
                 own["key"] = pd.util.hash_pandas_object(own[["node", "doc_id"]], index=False).to_numpy().view(np.int64)
-                yield own[["key", "node", "doc_id", "n_shingles", "text_id"]]
+                yield own[["key", "node", "doc_id", "n_shingles", "text_id", "sketch"]]
                 fresh = {node: s for node, s in zip(names, sets) if node is not None and node not in seen}
                 seen.update(fresh)
                 if fresh:
                     found = [index_keys(s, percent).view(np.int64) for s in fresh.values()]
                     keys = pd.DataFrame({"key": np.concatenate(found), "node": np.repeat([*fresh], list(map(len, found)))})
                     none = pd.Series(pd.NA, keys.index, "Int64")
-                    yield keys.assign(doc_id=none, n_shingles=none, text_id=none)
+                    yield keys.assign(doc_id=none, n_shingles=none, text_id=none, sketch=None)
 
     # One reading of the texts gives a row for each document, under a key of its own, and
     # the rows of the index. Under each key the smallest node leads; the others are
     # compared with it first.
     order = Window.partitionBy("key").orderBy("node")
-    index = docs.mapInPandas(rows_of, "key long, node long, doc_id long, n_shingles long, text_id long")
+    row = "key long, node long, doc_id long, n_shingles long, text_id long, sketch array<long>"
     of_document = F.col("n_shingles").isNotNull()
+    index = docs.mapInPandas(rows_of, row)
     index = index.withColumn("leader", F.first("node").over(order)).where(of_document | (F.col("node") != F.col("leader")))
     index = staged(index, "index-keys")
     nodes = index.where(of_document).select("doc_id", "n_shingles", "node", "text_id")
     led = index.where(~of_document).select("key", "node", "leader")
-    pairs = staged(led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct(), "pairs")
+    # Of an id that is NULL or stands for several texts the text's hash tells which it is. The
+    # largest pair has a NULL id only if no row of the set has another.
+    of_node = index.where(of_document & F.col("node").isNotNull()).groupBy("node").agg(
+        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"), F.max(F.struct("doc_id", "text_id")).alias("place")
+    )
+    sketches = staged(of_node, "set-sketches")
 
-    def elements_of(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingles(x, words) for x in rows["text"]]
-        return pd.DataFrame(
-            {
-                "node": rows["node"],
-                "elements": [s.view(np.int64) for s in sets],
-                "n": list(map(len, sets)),
-                "sketch": list(map(parity_sketch, sets)),
-            }
-        )
+    def may_link(words: int) -> Column:
+        """Whether the first words of the sketches leave it open that the sets are similar."""
+        apart = [F.bit_count(F.get("one.sketch", F.lit(i)).bitwiseXOR(F.get("two.sketch", F.lit(i)))) for i in range(words)]
+        return (100 + percent) * sum(apart[1:], apart[0]) <= (100 - percent) * (F.col("one.n") + F.col("two.n"))
 
-    met = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    # An id can be NULL or stand for several texts, so the text's hash goes with it. The
-    # largest pair has a NULL id only if no row of the set has another.
-    place = F.max(F.struct("doc_id", "text_id")).alias("place")
-    places = met.join(nodes.where(F.col("node").isNotNull()).groupBy("node").agg(place), "node")
-    same = docs["doc_id"].eqNullSafe(F.col("place.doc_id")) & (docs["text_id"] == F.col("place.text_id"))
-    texts = docs.join(places, same).select("node", "text").dropDuplicates(["node"])
-    sets = staged(_per_text(texts, elements_of, "node long, elements array<long>, n int, sketch array<long>"), "compared-sets")
+    def elements_of(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"node": rows["node"], "elements": [shingles(x, words).view(np.int64) for x in rows["text"]]})
 
     def linked(some: DataFrame) -> DataFrame:
+        """The pairs whose sets are similar. Only texts of these pairs are read again."""
+        met = some.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        places = sketches.join(met, "node").select("node", "place")
+        same = docs["doc_id"].eqNullSafe(F.col("place.doc_id")) & (docs["text_id"] == F.col("place.text_id"))
+        texts = docs.join(places, same).select("node", "text").dropDuplicates(["node"])
+        sets = staged(_per_text(texts, elements_of, "node long, elements array<long>"), "compared-sets")
         one = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
         two = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
         common = some.join(one, "a").join(two, "b").withColumn("common", F.size(F.array_intersect("x", "y")))
@@ -227,6 +241,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
             100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))
         ).select("a", "b")
 
+    pairs = led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
+    one, two = sketches.alias("one"), sketches.alias("two")
+    pairs = pairs.join(one, F.col("a") == F.col("one.node")).join(two, F.col("b") == F.col("two.node"))
+    pairs = staged(pairs.where(may_link(SKETCH_BITS // 64)).select("a", "b"), "pairs")
     links = staged(linked(pairs), "links")
     groups = staged(connected_groups(links), "groups")
     # Rows under one key that are still in different groups are compared with each other,
@@ -235,21 +253,15 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
         "key", "node", F.coalesce("group_id", "node").alias("grp")
     )
     split = named.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-    rest = named.join(split.select("key"), "key").join(sets.select("node", "n", "sketch"), "node")
+    rest = named.join(split.select("key"), "key").join(sketches.select("node", "n", "sketch"), "node")
     rest = staged(rest, "still-apart")
     one, two = rest.alias("one"), rest.alias("two")
-
-    def may_link(words: int) -> Column:
-        """Whether the first words of the sketches leave it open that the sets are similar."""
-        apart = [F.bit_count(F.get("one.sketch", F.lit(i)).bitwiseXOR(F.get("two.sketch", F.lit(i)))) for i in range(words)]
-        return (100 + percent) * sum(apart[1:], apart[0]) <= (100 - percent) * (F.col("one.n") + F.col("two.n"))
-
     near = (F.col("one.key") == F.col("two.key")) & (F.col("one.grp") < F.col("two.grp"))
     near = near & may_link(4) & may_link(SKETCH_BITS // 64)
     more = one.join(two, near).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
-    more = staged(linked(more), "links")
+    more = staged(more, "pairs")
     if not more.isEmpty():
-        groups = connected_groups(links.unionByName(more))
+        groups = connected_groups(links.unionByName(linked(more)))
     placed = nodes.join(groups, nodes["node"] == groups["id"], "left").withColumn("grp", F.coalesce("group_id", "node"))
     names = placed.where(F.col("grp").isNotNull()).groupBy("grp").agg(F.min("doc_id").alias("component_id"))
     return placed.join(names, "grp", "left").select(
