@@ -28,9 +28,10 @@ SHINGLE_WORDS = 4
 CUTS = 4
 # For the cost of an index: what a chance match costs against a row, and the share of a
 # text that may come from passages which many documents have.
-MATCH_COST, COMMON_SHARE = 10.0, 0.5
-# Bits of the sketch that bounds how far two sets differ.
-SKETCH_BITS = 1024
+MATCH_COST, COMMON_SHARE = 50.0, 0.5
+# Bits of the sketch that bounds how far two sets differ, for sets of up to so many elements.
+# Larger sets have twice, four times ... as many.
+SKETCH_BITS, SKETCHED_ELEMENTS = 1024, 1000
 REMEMBERED_WORDS = 500_000
 
 
@@ -162,12 +163,40 @@ def set_name(elements: np.ndarray) -> int:
 def parity_sketch(elements: np.ndarray) -> np.ndarray:
     """Bits that each element of a set flips one of.
 
-    The sketches of two sets differ in at most as many bits as the sets in elements.
+    The sketches of two sets differ in at most as many bits as the sets in elements. Halves of
+    a longer sketch, one upon the other, give the shorter one.
     """
-    flips = np.bincount((elements % np.uint64(SKETCH_BITS)).astype(int), minlength=SKETCH_BITS) & 1
+    bits = SKETCH_BITS << max(0, (len(elements) - 1) // SKETCHED_ELEMENTS).bit_length()
+    flips = np.bincount((elements % np.uint64(bits)).astype(int), minlength=bits) & 1
     return np.packbits(flips.astype(bool)).view(np.int64)
 
 
+def may_link(one: str, two: str, percent: int) -> Column:
+    """Whether sizes ``n`` and sketches of two rows leave it open that their sets are similar."""
+    n1, n2 = F.col(f"{one}.n"), F.col(f"{two}.n")
+    x, y = F.col(f"{one}.sketch"), F.col(f"{two}.sketch")
+
+    def close(differing: Column) -> Column:
+        return (100 + percent) * differing <= (100 - percent) * (n1 + n2)
+
+    def first(words: int) -> Column:
+        apart = [F.bit_count(F.get(x, F.lit(i)).bitwiseXOR(F.get(y, F.lit(i)))) for i in range(words)]
+        return sum(apart[1:], apart[0])
+
+    def halved(sketch: Column, size: Column) -> Column:
+        upon = F.zip_with(F.slice(sketch, 1, size), F.slice(sketch, size + 1, size), lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(sketch) > size, upon).otherwise(sketch)
+
+    # Sets of near sizes have sketches of equal or neighbouring lengths.
+    size = F.least(F.size(x), F.size(y))
+    apart = F.zip_with(halved(x, size), halved(y, size), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    words = SKETCH_BITS // 64
+    is_short = (F.size(x) == words) & (F.size(y) == words)
+    whole = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
+    near_size = 100 * F.least(n1, n2) >= percent * F.greatest(n1, n2)
+    return near_size & F.when(is_short, close(first(4)) & close(first(words))).otherwise(close(whole))
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for each document.
 
@@ -219,11 +248,6 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     )
     sketches = staged(of_node, "set-sketches")
 
-    def may_link(words: int) -> Column:
-        """Whether the first words of the sketches leave it open that the sets are similar."""
-        apart = [F.bit_count(F.get("one.sketch", F.lit(i)).bitwiseXOR(F.get("two.sketch", F.lit(i)))) for i in range(words)]
-        return (100 + percent) * sum(apart[1:], apart[0]) <= (100 - percent) * (F.col("one.n") + F.col("two.n"))
-
     def elements_of(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"node": rows["node"], "elements": [shingles(x, words).view(np.int64) for x in rows["text"]]})
 
@@ -244,7 +268,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     pairs = led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
     one, two = sketches.alias("one"), sketches.alias("two")
     pairs = pairs.join(one, F.col("a") == F.col("one.node")).join(two, F.col("b") == F.col("two.node"))
-    pairs = staged(pairs.where(may_link(SKETCH_BITS // 64)).select("a", "b"), "pairs")
+    pairs = staged(pairs.where(may_link("one", "two", percent)).select("a", "b"), "pairs")
     links = staged(linked(pairs), "links")
     groups = staged(connected_groups(links), "groups")
     # Rows under one key that are still in different groups are compared with each other,
@@ -257,8 +281,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     rest = staged(rest, "still-apart")
     one, two = rest.alias("one"), rest.alias("two")
     near = (F.col("one.key") == F.col("two.key")) & (F.col("one.grp") < F.col("two.grp"))
-    near = near & may_link(4) & may_link(SKETCH_BITS // 64)
-    more = one.join(two, near).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
+    more = one.join(two, near & may_link("one", "two", percent)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
     more = staged(more, "pairs")
     if not more.isEmpty():
         groups = connected_groups(links.unionByName(linked(more)))
