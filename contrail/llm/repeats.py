@@ -285,5 +285,9 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
-    """Per document how much is removed, and a digest of what stays."""
-    return drop_repeats(docs).withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    """Per document how much is removed, what stays as ``text``, and a digest of its bytes.
+
+    Where a cut leaves part of a character, the text has a replacement character.
+    """
+    found = drop_repeats(docs).withColumn("kept_sha256", F.sha2("kept", 256))
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
