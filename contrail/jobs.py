@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from contrail.plans import answers as ans
 from contrail.plans import checks as qc
 from contrail.plans import flights as fl
+from contrail.plans import forecast
 from contrail.plans import load as ld
+from contrail.plans import revisions, ripples
 from contrail.plans import weather as wx
 from contrail.session import scratch_dir
 from contrail.sources.warehouse import Warehouse
@@ -27,6 +29,20 @@ from contrail.sources.warehouse import Warehouse
 PAGE_SIZE = 1000
 PAGE_OFFSET = 5000
 
+# What the revision job shows of each corrected leg.
+REVISION_SAMPLE = [
+    "flight_id",
+    "file_name",
+    "row_number",
+    "dest_airport",
+    "dep_delay",
+    "arr_delay",
+    "arr_delay_15",
+    "cancelled",
+    "cancellation_code",
+    "late_aircraft_delay",
+]
+
 
 def _tables(spark: SparkSession, warehouse: str) -> Warehouse:
     return Warehouse(spark, warehouse)
@@ -338,6 +354,14 @@ def revised_flights(spark: SparkSession, warehouse: str) -> DataFrame:
     return ld.revised_flights(w.read("flight_rows"), _legs(w))
 
 
+def apply_flight_revisions(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Correct stored legs that landed files deliver again, in a new layer of the warehouse."""
+    w = _tables(spark, warehouse).on_top(scratch_dir(spark, "warehouse"))
+    return revisions.apply_flight_revisions(
+        w, _flagged_flights(spark, warehouse), scratch_dir(spark, "staged-revisions")
+    ).select(*REVISION_SAMPLE)
+
+
 def load_airports(spark: SparkSession, warehouse: str) -> DataFrame:
     base = _tables(spark, warehouse)
     w = base.on_top(scratch_dir(spark, "warehouse"))
@@ -397,6 +421,18 @@ def weather_request_plan(spark: SparkSession, warehouse: str) -> DataFrame:
     return ld.weather_request_plan(w.read("airport_dim"), w.read("station_map"), _legs(w))
 
 
+# ---------------------------------------------------------------- delays ahead and behind
+
+
+def trace_late_aircraft(spark: SparkSession, warehouse: str) -> DataFrame:
+    return ripples.trace_late_aircraft(_legs(_tables(spark, warehouse)))
+
+
+def predict_late_arrivals(spark: SparkSession, warehouse: str) -> DataFrame:
+    w = _tables(spark, warehouse)
+    return forecast.predict_late_arrivals(_legs(w), _hourly(w), scratch_dir(spark, "forecast"))
+
+
 # ---------------------------------------------------------------- checks
 
 

@@ -11,6 +11,9 @@ a root of its own, so a run never overwrites a table it is reading:
 * every other table is rewritten whole by the run that changes it; reading one takes
   the newest root that has it.
 
+The months of a fact table that need corrections can be written anew (``replace_months``): the
+new months hide those of older roots, and rows appended later join them.
+
 Rows of a fact table can be withdrawn: a run lists them in a small table of
 ``WITHDRAWN``, and reading the fact table leaves them out.
 
@@ -71,6 +74,11 @@ def month_of(day) -> str:
     return f"{day.year:04d}-{day.month:02d}"
 
 
+def _corrected(name: str) -> str:
+    """Where a root keeps the months of a fact table that it replaces in older roots."""
+    return f"{name}_corrected"
+
+
 class Warehouse:
     """A stack of warehouse roots, newest first; writes go to the newest."""
 
@@ -133,6 +141,23 @@ class Warehouse:
             roots = [self.fact_root, *roots]
         return [self.path(name, r) for r in roots]
 
+    def _fact_parts(self, name: str) -> list[DataFrame]:
+        """What each location adds to a fact table: all its rows but those of months replaced since."""
+        parts, hidden = [], []
+        for path in self._candidates(name):
+            corrected = self._open(self.path(_corrected(name), path.rpartition("/")[0])) if name in FACT_PARTITIONS else None
+            for rows in (self._open(path), corrected):
+                if rows is not None and hidden:
+                    month, day = FACT_PARTITIONS[name]
+                    of_row = F.col(month) if month in rows.columns else F.date_format(day, "yyyy-MM")
+                    rows = rows.where(of_row.isNull() | ~of_row.isin(hidden))
+                if rows is not None:
+                    parts.append(rows)
+            if corrected is not None:
+                # One value per calendar month: a bounded list.
+                hidden += [r[0] for r in corrected.select(FACT_PARTITIONS[name][0]).distinct().collect()]
+        return parts
+
     def has(self, name: str) -> bool:
         return any(self._exists(p) for p in self._candidates(name))
 
@@ -144,7 +169,7 @@ class Warehouse:
         if name in MONTHLY_TABLES:
             df = self._newest_months(name, paths)
         else:
-            frames = [self._open(p) for p in (paths if name in FACT_TABLES else paths[:1])]
+            frames = self._fact_parts(name) if name in FACT_TABLES else [self._open(paths[0])]
             df = frames[0]
             for other in frames[1:]:
                 df = df.unionByName(other, allowMissingColumns=True)
@@ -181,6 +206,20 @@ class Warehouse:
         _write_fact(name, df, self.path(name), "append")
         self._present.pop(self.path(name), None)
 
+    def replace_months(self, name: str, df: DataFrame) -> None:
+        """Write whole months of a fact table anew, in place of what older roots hold of them.
+
+        ``df`` has every row of these months. The newest root must not hold rows of the table
+        yet: stack a new one for corrections.
+        """
+        if self.fact_root:
+            raise ValueError("facts in a shared folder cannot be replaced by month; compact the warehouse first")
+        if self._exists(self.path(name)):
+            raise ValueError(f"{self.root} already holds rows of {name}")
+        path = self.path(_corrected(name))
+        _write_by_month(df, *FACT_PARTITIONS[name], path, "errorifexists")
+        self._present.pop(path, None)
+
     def write(self, name: str, df: DataFrame) -> None:
         """Write a whole new version of a table into the newest root.
 
