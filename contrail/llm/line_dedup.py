@@ -3,14 +3,14 @@
 Lines are normalised, and their words dealt out to classes by their hashes. Each distinct
 line gets a SimHash of each class. A changed word touches one or two classes, so by the
 pigeonhole principle lines with few changed words agree in the other blocks. Lines that meet
-in a block are compared: counts of characters rule most unlike pairs out, and edit similarity
-decides. Of each connected group of lines the first occurrence stays. Everything is a Spark
-expression.
+in a block are compared by their edits, first of words, then of characters. Of each connected
+group of lines the first occurrence stays. Everything is a Spark expression.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,16 +20,18 @@ from contrail.llm.tables import staged
 
 # Normalised lines of fewer characters are too common by nature to call them copies.
 LEAST_CHARS = 10
-# Least edit similarity, 1 - edits / longer length, in percent.
+# Least edit similarity, 1 - edits / longer length, in percent; it counts words or characters.
 PERCENT = 80
+# Least share of the different words that two similar lines have in common, in percent.
+COMMON_PERCENT = 50
 # Number of classes, the distances between the two classes that make a block, how many of them
 # must have words, and the fewest and most words of the lines that have such blocks. The ranges
 # overlap, so that similar lines share one.
-BLOCKS = [(4, (1, 2), 1, 0, 18), (8, (1, 2), 2, 13, 64), (16, (1,), 2, 50, 2**31 - 1)]
-# A hash gives its highest four bits to the class. The sums of a SimHash count four bits each,
-# in fields of 15 bits; lines of more words than fit count a share of them, by their hashes.
-FIELDS = sum(1 << 15 * i for i in range(4))
-COUNTED_WORDS = 8_000
+BLOCKS = [(4, (1, 2), 1, 0, 18), (8, (1,), 2, 13, 64), (16, (1,), 2, 50, 2**31 - 1)]
+# A hash gives its highest four bits to the class. The sums of a SimHash count the other 60, four
+# in one number, which has room for the words of a line of fewer characters than this. In longer
+# lines, which are few, each bit has a number of its own.
+PACKED_CHARS = 16_000
 # Characters that are counted together to tell unlike lines apart.
 COUNTED_CHARS = ["e", "t", "a", "o", "i", "n", "s", "r", "h", "l", "d", "u", "c", " ", "0"]
 
@@ -40,48 +42,62 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(plain, "[ \t\r]{2,}|[\t\r]", " ")
 
 
-def class_hashes(lines: DataFrame) -> DataFrame:
-    """``(line_id, classes, marks)`` of lines ``(line_id, norm)``: a SimHash for each class of words.
+def _class_marks(lines: DataFrame, width: int) -> DataFrame:
+    """``(line_id, classes, class, mark, low, high)`` of distinct lines ``(line_id, norm)``.
 
-    A line has a row for each of ``BLOCKS`` that its number of words allows. Classes without
-    words have NULL.
+    ``mark`` has the bits that more than half of the words of the class have, counted in fields
+    of ``width`` bits, a divisor of 60. ``low`` and ``high`` are the least and greatest hash.
     """
-    words = F.split("norm", " ")
     n = F.size("words")
     kinds = [F.when(n.between(least, most), F.lit(classes)) for classes, _, _, least, most in BLOCKS]
-    # Dealt out by line first, the sums need no shuffle, and a line is smaller than its sums.
-    found = lines.repartition("line_id").select("line_id", words.alias("words")).select(
-        "line_id", F.explode(F.array_compact(F.array(*kinds))).alias("classes"), n.alias("n"), "words"
-    )
-    found = found.select("line_id", "classes", "n", F.explode("words").alias("word"))
-    found = found.select("line_id", "classes", "n", F.xxhash64("word").alias("h"))
-    # Lines of nearly the same length count the same share, a power of two.
-    share = F.pow(F.lit(2), F.ceil(F.log2(F.col("n") / COUNTED_WORDS))).cast("long")
-    found = found.where((F.col("n") <= COUNTED_WORDS) | (F.pmod(F.hash("h"), share) == 0))
+    found = lines.select("line_id", F.split("norm", " ").alias("words"))
+    found = found.select("line_id", F.explode(F.array_compact(F.array(*kinds))).alias("classes"), "words")
+    found = found.select("line_id", "classes", F.explode("words").alias("word"))
+    found = found.select("line_id", "classes", F.xxhash64("word").alias("h"))
     of_class = F.pmod(F.shiftrightunsigned("h", 60), F.col("classes")).cast("int")
-    bits = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(F.lit(FIELDS))).alias(f"b{i}") for i in range(15)]
-    sums = found.groupBy("line_id", "classes", of_class.alias("class")).agg(F.count("*").alias("words"), *bits)
+    fields = F.lit(sum(1 << i for i in range(0, 60, width)))
+    bits = [F.sum(F.shiftrightunsigned("h", i).bitwiseAND(fields)).alias(f"b{i}") for i in range(width)]
+    sums = found.groupBy("line_id", "classes", of_class.alias("class")).agg(
+        F.count("*").alias("words"), F.min("h").alias("low"), F.max("h").alias("high"), *bits
+    )
     # A field gets its highest bit where more than half of the words have the bit.
-    half = (F.lit(2**14 - 1) - F.floor(F.col("words") / 2)) * FIELDS
-    ones = [F.shiftleft(F.shiftrightunsigned(F.col(f"b{i}") + half, 14).bitwiseAND(F.lit(FIELDS)), i) for i in range(15)]
-    mark = ones[0]
-    for more in ones[1:]:
-        mark = mark.bitwiseOR(more)
-    marked = sums.select("line_id", "classes", "class", mark.alias("mark"))
-    marks = [F.max(F.when(F.col("class") == c, F.col("mark"))) for c in range(max(k for k, *_ in BLOCKS))]
-    return marked.groupBy("line_id", "classes").agg(F.array(*marks).alias("marks"))
+    half = (F.lit(2 ** (width - 1) - 1) - F.floor(F.col("words") / 2)) * fields
+    ones = [
+        F.shiftleft(F.shiftrightunsigned(F.col(f"b{i}") + half, width - 1).bitwiseAND(fields), i) for i in range(width)
+    ]
+    return sums.select("line_id", "classes", "class", reduce(Column.bitwiseOR, ones).alias("mark"), "low", "high")
 
 
-def block_keys(classes: str, marks: str) -> Column:
+def class_hashes(lines: DataFrame) -> DataFrame:
+    """``(line_id, classes, marks, contents)`` of lines ``(line_id, norm)``: a SimHash for each class of words.
+
+    A line has a row for each of ``BLOCKS`` that its number of words allows. ``contents`` tells
+    classes apart that owe their SimHash to one frequent word. Classes without words have NULL.
+    """
+    long = F.length("norm") >= PACKED_CHARS
+    parts = []
+    for width, chosen in ((15, ~long), (60, long)):
+        # Dealt out by line first, the sums need no shuffle, and a line is smaller than its sums.
+        distinct = lines.where(chosen).groupBy("line_id").agg(F.first("norm").alias("norm"))
+        marked = _class_marks(distinct, width).withColumn("content", F.xxhash64("mark", "low", "high"))
+        columns = [
+            F.array(*[F.max(F.when(F.col("class") == c, F.col(value))) for c in range(max(k for k, *_ in BLOCKS))])
+            for value in ("mark", "content")
+        ]
+        parts.append(marked.groupBy("line_id", "classes").agg(columns[0].alias("marks"), columns[1].alias("contents")))
+    return parts[0].unionByName(parts[1])
+
+
+def block_keys(classes: str, contents: str) -> Column:
     """A key for each block of classes that has enough words."""
     keys = F.array().cast("array<bigint>")
     for count, steps, needed, _, _ in BLOCKS:
         blocks = []
         for n, chosen in enumerate(sorted({tuple(sorted((c, (c + step) % count))) for c in range(count) for step in steps})):
-            parts = [F.get(marks, F.lit(c)) for c in chosen]
-            present = F.size(F.array_compact(F.array(*parts))) >= needed
+            parts = [F.get(contents, F.lit(c)) for c in chosen]
+            present = sum([part.isNotNull().cast("int") for part in parts[1:]], parts[0].isNotNull().cast("int")) >= needed
             blocks.append(F.when(present, F.xxhash64(F.lit(count), F.lit(n), *parts)))
-        keys = F.when(F.col(classes) == count, F.array_compact(F.array(*blocks))).otherwise(keys)
+        keys = F.when(F.col(classes) == count, F.array(*blocks)).otherwise(keys)
     return keys
 
 
@@ -118,13 +134,6 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.length("norm") >= LEAST_CHARS).withColumn("line_id", F.xxhash64("norm"))
 
 
-def agree_enough(one: str, two: str) -> Column:
-    """Whether two lines agree in more classes than one block, which common words alone can bring about."""
-    same = [F.when(F.get(f"{one}.marks", F.lit(i)) == F.get(f"{two}.marks", F.lit(i)), 1).otherwise(0) for i in range(16)]
-    classes = F.col(f"{one}.classes")
-    return sum(same[1:], same[0]) >= F.when(classes == 4, 1).when(classes == 8, 3).otherwise(4)
-
-
 def word_signs(words: Column) -> Column:
     """A text with one character for each word, chosen by the word's hash."""
     # Four hexadecimal digits each, below the range that UTF-16 uses for pairs.
@@ -132,77 +141,80 @@ def word_signs(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
 
 
-def _linked(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of lines that are similar by their edits."""
-    one = distinct.select(F.col("line_id").alias("a"), F.col("norm").alias("x"))
-    two = distinct.select(F.col("line_id").alias("b"), F.col("norm").alias("y"))
-    longer = F.greatest(F.length("x"), F.length("y"))
-    most = F.floor(longer * (100 - PERCENT) / 100).cast("int")
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of lines of which few words, or few characters, are edited.
 
-    def within(x: Column, y: Column, edits: Column) -> Column:
-        # Beyond the limit the function gives -1. Its work grows with the square of the length.
-        return F.call_function("levenshtein", x, y, edits.cast("int")) >= 0
+    ``texts`` has ``(line_id, norm, signs)``. Both edit distances are exact. Characters are only
+    compared where words leave it open, as that work grows with the square of the length.
+    """
 
-    # A changed word is no more edits than the longest word and a space have characters. So lines in
-    # which few words differ are similar, and that is told from one character for each word.
-    words = [F.split(side, " ") for side in ("x", "y")]
-    longest = F.greatest(*[F.array_max(F.transform(w, F.length)) for w in words])
-    few = within(*[word_signs(w) for w in words], F.floor(most / (longest + 1)))
-    similar = F.when(few, True).otherwise(within(F.col("x"), F.col("y"), most))
-    return pairs.join(one, "a").join(two, "b").where(similar).select("a", "b")
+    def within(column: str, edits: Column) -> Column:
+        # Beyond the limit the function gives -1.
+        return F.call_function("levenshtein", F.col(f"one.{column}"), F.col(f"two.{column}"), edits.cast("int")) >= 0
+
+    longer, shorter = [side(F.length("one.norm"), F.length("two.norm")) for side in (F.greatest, F.least)]
+    n = F.greatest(F.length("one.signs"), F.length("two.signs"))
+    few = within("signs", F.floor(n * (100 - PERCENT) / 100))
+    # Rows of a table have their bars in common, whatever the cells are.
+    words = [F.split(f"{side}.norm", " ") for side in ("one", "two")]
+    different = F.greatest(*[F.size(F.array_distinct(w)) for w in words])
+    common = F.size(F.array_intersect(*words)) * 100 >= different * COMMON_PERCENT
+    open_ = within("signs", F.floor(n / 3) + 1) & common
+    near = (
+        F.when(shorter * 100 < longer * PERCENT, False)
+        .when(few, True)
+        .when(open_, within("norm", F.floor(longer * (100 - PERCENT) / 100)))
+        .otherwise(False)
+    )
+    sides = pairs.join(texts.alias("one"), F.col("a") == F.col("one.line_id")).join(
+        texts.alias("two"), F.col("b") == F.col("two.line_id")
+    )
+    return sides.where(near).select("a", "b")
 
 
-def _similar_groups(distinct: DataFrame) -> DataFrame:
+def _similar_groups(lines: DataFrame) -> DataFrame:
     """``(id, group_id)`` of the distinct lines that have near copies."""
-    hashes = staged(class_hashes(distinct.select("line_id", "norm")), "line-hashes")
-    keys = hashes.select("line_id", "classes", F.explode(block_keys("classes", "marks")).alias("key"))
+    keys = class_hashes(lines.select("line_id", "norm")).select(
+        "line_id", F.explode(F.array_compact(block_keys("classes", "contents"))).alias("key")
+    )
     leader = F.first("line_id").over(Window.partitionBy("key").orderBy("line_id"))
     led = staged(keys.withColumn("leader", leader).where("line_id != leader"), "line-blocks")
     # Only lines that meet others are looked at again.
-    met = led.select(F.explode(F.array("line_id", "leader")).alias("line_id")).distinct()
-    counted = distinct.join(met, "line_id", "left_semi").select("line_id", *char_counts("norm"))
-    counted = staged(counted, "line-counts")
-    pairs = led.select(F.col("line_id").alias("a"), F.col("leader").alias("b")).distinct()
-    pairs = pairs.join(counted.alias("one"), F.col("a") == F.col("one.line_id")).join(
-        counted.alias("two"), F.col("b") == F.col("two.line_id")
-    )
-    pairs = staged(pairs.where(may_be_near("one", "two")).select("a", "b"), "line-pairs")
-    links = staged(_linked(pairs, distinct), "line-links")
+    met = staged(led.select(F.explode(F.array("line_id", "leader")).alias("line_id")).distinct(), "lines-met")
+    texts = lines.join(met, "line_id", "left_semi").groupBy("line_id").agg(F.first("norm").alias("norm"))
+    texts = staged(texts.withColumn("signs", word_signs(F.split("norm", " "))), "line-texts")
+    links = staged(_linked(led.select(F.col("line_id").alias("a"), F.col("leader").alias("b")).distinct(), texts), "line-links")
     groups = staged(connected_groups(links), "line-groups")
     # Lines that share a block with a leader but not its group are compared among themselves.
     named = led.join(groups, led["line_id"] == groups["id"], "left").select(
-        "key", "line_id", "classes", F.coalesce("group_id", "line_id").alias("grp")
+        "key", "line_id", F.coalesce("group_id", "line_id").alias("grp")
     )
     split = named.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-    rest = named.join(split.select("key"), "key").join(counted, "line_id").join(hashes, ["line_id", "classes"])
-    rest = staged(rest, "lines-apart")
+    sizes = texts.select("line_id", *char_counts("norm"))
+    rest = staged(named.join(split.select("key"), "key").join(sizes, "line_id"), "lines-apart")
     near_sizes = F.explode(F.array(*[size_class("size") + i for i in (-1, 0, 1)]))
     one, two = rest.withColumn("sizes", near_sizes).alias("one"), rest.withColumn("sizes", size_class("size")).alias("two")
     same = (F.col("one.key") == F.col("two.key")) & (F.col("one.sizes") == F.col("two.sizes"))
-    apart = F.col("one.grp") < F.col("two.grp")
-    pairs = one.join(two, same & apart & may_be_near("one", "two") & agree_enough("one", "two"))
+    pairs = one.join(two, same & (F.col("one.grp") < F.col("two.grp")) & may_be_near("one", "two"))
     pairs = staged(pairs.select(F.col("one.line_id").alias("a"), F.col("two.line_id").alias("b")).distinct(), "line-pairs")
     if pairs.isEmpty():
         return groups
-    more = staged(_linked(pairs, distinct), "line-links")
+    more = staged(_linked(pairs, texts), "line-links")
     return groups if more.isEmpty() else staged(connected_groups(links.unionByName(more)), "line-groups")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, at)`` of the lines to remove: all but the first of each group, by id and place."""
-    # Each text is kept once, with its distinct line.
-    lines = staged(_lines(docs).drop("norm"), "lines")
-    distinct = _lines(docs).groupBy("line_id").agg(
-        F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"), F.first("norm").alias("norm")
-    )
-    distinct = staged(distinct, "distinct-lines")
-    groups = _similar_groups(distinct).withColumnRenamed("id", "line_id")
-    grouped = distinct.join(groups, "line_id").select("line_id", "group_id", "first")
-    firsts = grouped.groupBy("group_id").agg(F.min("first").alias("first"))
-    near = grouped.drop("first").join(firsts, "group_id").select("line_id", "first")
-    same = distinct.where("n > 1").join(groups, "line_id", "left_anti").select("line_id", "first")
+    lines = staged(_lines(docs), "lines")
+    groups = _similar_groups(lines).withColumnRenamed("id", "line_id")
+    distinct = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
+    distinct = distinct.join(groups, "line_id", "left").where("n > 1 or group_id is not null")
+    distinct = staged(distinct.select("line_id", "first", F.coalesce("group_id", "line_id").alias("group_id")), "repeated-lines")
+    firsts = distinct.groupBy("group_id").agg(F.min("first").alias("first"))
+    firsts = distinct.drop("first").join(firsts, "group_id").select("line_id", "first")
     return (
-        lines.join(near.unionByName(same), "line_id")
+        lines.select("doc_id", "at", "line_id")
+        .join(firsts, "line_id")
         .where(F.struct("doc_id", "at") != F.col("first"))
         .select("doc_id", "at")
     )
@@ -217,6 +229,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("removed_lines")
     gone = repeated_lines(docs.where(F.col("doc_id").isNotNull())).groupBy("doc_id").agg(F.collect_set("at").alias("_gone"))
+    # Spark knows the size of a staged table, and need not deal the texts out for a small one.
+    gone = staged(gone, "line-places")
     with_gone = docs.join(gone, "doc_id", "left")
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at))
     text = F.when(F.col("_gone").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
