@@ -20,14 +20,14 @@ from contrail.llm.tables import staged
 
 # Normalised lines of fewer characters are too common by nature to call them copies.
 LEAST_CHARS = 10
-# Least edit similarity, 1 - edits / longer length, in percent; it counts words or characters.
+# Least edit similarity, 1 - edits / longer length, in percent.
 PERCENT = 80
 # Least share of the different words that two similar lines have in common, in percent.
 COMMON_PERCENT = 50
 # Number of classes, the distances between the two classes that make a block, how many of them
 # must have words, and the fewest and most words of the lines that have such blocks. The ranges
 # overlap, so that similar lines share one.
-BLOCKS = [(4, (1, 2), 1, 0, 18), (8, (1,), 2, 13, 64), (16, (1,), 2, 50, 2**31 - 1)]
+BLOCKS = [(4, (1, 2), 1, 0, 18), (8, (1, 2), 2, 13, 64), (16, (1,), 2, 50, 2**31 - 1)]
 # A hash gives its highest four bits to the class. The sums of a SimHash count the other 60, four
 # in one number, which has room for the words of a line of fewer characters than this. In longer
 # lines, which are few, each bit has a number of its own.
@@ -142,10 +142,10 @@ def word_signs(words: Column) -> Column:
 
 
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of lines of which few words, or few characters, are edited.
+    """The pairs ``(a, b)`` of lines that are similar by their edits and have words in common.
 
-    ``texts`` has ``(line_id, norm, signs)``. Both edit distances are exact. Characters are only
-    compared where words leave it open, as that work grows with the square of the length.
+    ``texts`` has ``(line_id, norm, signs, longest)``. Characters are only compared where words
+    leave it open, as that work grows with the square of the length.
     """
 
     def within(column: str, edits: Column) -> Column:
@@ -153,19 +153,17 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return F.call_function("levenshtein", F.col(f"one.{column}"), F.col(f"two.{column}"), edits.cast("int")) >= 0
 
     longer, shorter = [side(F.length("one.norm"), F.length("two.norm")) for side in (F.greatest, F.least)]
-    n = F.greatest(F.length("one.signs"), F.length("two.signs"))
-    few = within("signs", F.floor(n * (100 - PERCENT) / 100))
-    # Rows of a table have their bars in common, whatever the cells are.
+    most = F.floor(longer * (100 - PERCENT) / 100)
+    # A changed word is no more edits than the longest word and a space have characters, so lines in
+    # which few words differ are similar.
+    few = within("signs", F.floor(most / (F.greatest("one.longest", "two.longest") + 1)))
+    # Rows of a table have their bars in common, whatever the cells are. Besides one, no more than a
+    # third of the words may differ.
     words = [F.split(f"{side}.norm", " ") for side in ("one", "two")]
     different = F.greatest(*[F.size(F.array_distinct(w)) for w in words])
     common = F.size(F.array_intersect(*words)) * 100 >= different * COMMON_PERCENT
-    open_ = within("signs", F.floor(n / 3) + 1) & common
-    near = (
-        F.when(shorter * 100 < longer * PERCENT, False)
-        .when(few, True)
-        .when(open_, within("norm", F.floor(longer * (100 - PERCENT) / 100)))
-        .otherwise(False)
-    )
+    common = within("signs", F.floor(F.greatest(F.length("one.signs"), F.length("two.signs")) / 3) + 1) & common
+    near = F.when(shorter * 100 < longer * PERCENT, False).when(few, True).when(common, within("norm", most)).otherwise(False)
     sides = pairs.join(texts.alias("one"), F.col("a") == F.col("one.line_id")).join(
         texts.alias("two"), F.col("b") == F.col("two.line_id")
     )
@@ -182,7 +180,9 @@ def _similar_groups(lines: DataFrame) -> DataFrame:
     # Only lines that meet others are looked at again.
     met = staged(led.select(F.explode(F.array("line_id", "leader")).alias("line_id")).distinct(), "lines-met")
     texts = lines.join(met, "line_id", "left_semi").groupBy("line_id").agg(F.first("norm").alias("norm"))
-    texts = staged(texts.withColumn("signs", word_signs(F.split("norm", " "))), "line-texts")
+    words = F.split("norm", " ")
+    longest = F.array_max(F.transform(words, F.length))
+    texts = staged(texts.withColumns({"signs": word_signs(words), "longest": longest}), "line-texts")
     links = staged(_linked(led.select(F.col("line_id").alias("a"), F.col("leader").alias("b")).distinct(), texts), "line-links")
     groups = staged(connected_groups(links), "line-groups")
     # Lines that share a block with a leader but not its group are compared among themselves.
