@@ -131,6 +131,10 @@ def prepare_stream_base(
     log.commit(-1, layer)
 
 
+def _batch_size(files: int | None) -> dict[str, int]:
+    return {} if files is None else {"maxFilesPerTrigger": files}
+
+
 def stream_load_flights(
     spark: SparkSession,
     landing: str,
@@ -141,17 +145,21 @@ def stream_load_flights(
     airport_rows: DataFrame,
     carrier_names: DataFrame,
     run_ts: Column | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Load every file landed under ``landing`` (Parquet raw rows with ``file_name`` and
     ``row_number``), each once, and return the per-file counts of all committed batches.
 
     Runs until the landed files are processed (``availableNow``); calling it again
     after more files land, or after a crash, continues where it stopped.
+
+    A micro-batch takes ``files_per_batch`` files, or all that have landed if it is None. A batch
+    has a fixed cost that outweighs a file of some thousand rows, so a backlog of many files
+    loads much faster in large batches.
     """
     stream = (
         spark.readStream.schema(raw_schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_size(files_per_batch))
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
@@ -167,20 +175,21 @@ def stream_load_flight_csv(
     airport_rows: DataFrame,
     carrier_names: DataFrame,
     run_ts: Column | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
 ) -> DataFrame:
     """Load every headed on-time ``*.csv`` file landed under ``landing``, each once.
 
     The stream only lists new files (their content is not read by it); each
     micro-batch reads its files with ``scan_flight_csv``, which binds fields by each
     file's header and numbers rows in file order, so files may differ in column order.
+    ``files_per_batch`` is as in ``stream_load_flights``.
     """
     listing = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_size(files_per_batch))
         .load(landing)
         .select("path")
     )

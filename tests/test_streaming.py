@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from contrail.plans import load as ld
 from contrail.plans.readmit import of_new_carriers
 from contrail.session import scratch_dir
 from contrail.sources.warehouse import Warehouse
-from contrail.streaming.flight_stream import committed_warehouse, stream_load_flights
+from contrail.streaming.flight_stream import LayerLog, committed_warehouse, stream_load_flights
 
 
 def land(spark, rows, landing):
@@ -87,6 +89,22 @@ def test_file_landed_in_parts_loads_whole(spark, sf_small):
     assert all(r.rows_loaded + r.rows_rejected == r.rows_processed for r in streamed)
 
 
+def test_backlog_of_files_loads_in_one_batch(spark, sf_small):
+    base = Warehouse(spark, sf_small)
+    # Made-up file names: the rows of the stored files dealt out to six new ones.
+    name = F.concat(F.lit("made_up_"), F.col("row_number") % 6, F.lit(".csv"))
+    raw = base.read("flight_rows").where("row_number < 60").withColumn("file_name", name).dropDuplicates(["file_name", "row_number"])
+    raw = raw.localCheckpoint()
+    landing, out_root = scratch_dir(spark, "landing"), scratch_dir(spark, "stream")
+    land(spark, raw, landing)
+    streamed = stream_load_flights(
+        spark, landing, raw.schema, base, out_root, scratch_dir(spark, "ckpt"),
+        base.read("airport_rows"), base.read("carrier_names"), files_per_batch=None,
+    )
+    assert {r.file_name: r.rows_processed for r in streamed.collect()} == {f"made_up_{i}.csv": 10 for i in range(6)}
+    assert LayerLog(spark, out_root).newest()[0] == 0
+
+
 def test_counts_of_file_parts_add_up(spark):
     counts = "file_name string, rows_processed long, rows_rejected long, rows_loaded long"
     now = spark.createDataFrame([("new", 5, 1, 4), ("old", 3, 0, 3), ("first", 2, 0, 2)], counts)
