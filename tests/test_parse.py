@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.functions import parse as p
@@ -64,3 +65,21 @@ def test_clean_text_strips_and_nulls_missing_spellings(spark):
 def test_missing_as_nan(spark):
     out = parsed(spark, [" ORD", "", None, "nan"], p.missing_as_nan)
     assert out == {" ORD": "ORD", "": "nan", None: "nan", "nan": "nan"}
+
+
+@pytest.mark.parametrize(
+    "kind, alone",
+    [
+        ("text", p.clean_text),
+        ("date", p.exact_date),
+        ("double", p.lenient_double),
+        ("int", p.lenient_int),
+        ("flag", p.lenient_flag),
+        ("clock", p.clock_hhmm),
+    ],
+)
+def test_fields_parsed_together_equal_fields_parsed_alone(spark, kind, alone):
+    texts = [" 5.0", "659", "-2.7", "NA", "", None, "1e999", "2025-02-30", "2025-02-28\t", "12..5", "99999999999"]
+    row = spark.createDataFrame([(texts,)], "texts array<string>")
+    together = row.select(p.parsed_array([F.col("texts")[i] for i in range(len(texts))], kind)).first()[0]
+    assert together == row.select(F.array(*[alone(F.col("texts")[i]) for i in range(len(texts))])).first()[0]
