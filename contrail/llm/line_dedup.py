@@ -32,6 +32,9 @@ BLOCKS = [(4, (1, 2), 1, 0, 18), (8, (1, 2), 2, 13, 64), (16, (1,), 2, 50, 2**31
 # in one number, which has room for the words of a line of fewer characters than this. In longer
 # lines, which are few, each bit has a number of its own.
 PACKED_CHARS = 16_000
+# Most characters of the pieces that a line is cut into for a first comparison, and the pieces.
+PIECE_CHARS = 8
+PIECES = "[^ ]{1,7} ?| "
 # Characters that are counted together to tell unlike lines apart.
 COUNTED_CHARS = ["e", "t", "a", "o", "i", "n", "s", "r", "h", "l", "d", "u", "c", " ", "0"]
 
@@ -109,18 +112,47 @@ def char_counts(line: str) -> list[Column]:
     ]
 
 
+def word_bits(words: Column) -> list[Column]:
+    """Two numbers, ``w0`` and ``w1``, in which each word flips one of 128 bits."""
+
+    def flipped(half: int) -> Column:
+        def flip(bits: Column, word: Column) -> Column:
+            place = F.pmod(F.xxhash64(word), F.lit(128))
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+            return F.when(F.floor(place / 64) == half, bits.bitwiseXOR(bit)).otherwise(bits)
+
+        return F.aggregate(words, F.lit(0).cast("long"), flip)
+
+    return [flipped(half).alias(f"w{half}") for half in (0, 1)]
+
+
+def most_word_edits(one: Column, two: Column) -> Column:
+    """Besides one, no more than a third of the words of similar lines differ; from their numbers of words."""
+    return F.floor(F.greatest(one, two) / 3) + 1
+
+
 def may_be_near(one: str, two: str) -> Column:
-    """Whether the counts of characters leave it open that two lines are similar.
+    """Whether the counts of characters and the bits of words leave it open that two lines are similar.
 
     An edit changes two counts by one at most, so there are no fewer edits than half of all
-    differences, those of all other characters together included.
+    differences, those of all other characters together included. In the same way an edited word
+    changes two bits at most.
     """
     apart = [F.col(f"{one}.c{i}") - F.col(f"{two}.c{i}") for i in range(len(COUNTED_CHARS))]
     others = F.col(f"{one}.size") - F.col(f"{two}.size") - sum(apart[1:], apart[0])
     longer = F.greatest(f"{one}.size", f"{two}.size")
     shorter = F.least(f"{one}.size", f"{two}.size")
     differences = sum([F.abs(a) for a in apart], F.abs(others))
-    return (shorter * 100 >= longer * PERCENT) & (differences * 50 <= longer * (100 - PERCENT))
+    bits = sum([F.bit_count(F.col(f"{one}.{w}").bitwiseXOR(F.col(f"{two}.{w}"))) for w in ("w0", "w1")])
+    # Words may also differ as far as pieces may. A changed piece can join a word to the next.
+    words = F.greatest(most_word_edits(F.col(f"{one}.words"), F.col(f"{two}.words")), 2 * most_edits(longer) / PIECE_CHARS)
+    near = (shorter * 100 >= longer * PERCENT) & (differences * 50 <= longer * (100 - PERCENT))
+    return near & (bits <= 2 * words)
+
+
+def most_edits(longer: Column) -> Column:
+    """Most edits between a line of this length and a similar one that is no longer."""
+    return F.floor(longer * (100 - PERCENT) / 100)
 
 
 def size_class(size: str) -> Column:
@@ -144,8 +176,8 @@ def word_signs(words: Column) -> Column:
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of lines that are similar by their edits and have words in common.
 
-    ``texts`` has ``(line_id, norm, signs, longest)``. Characters are only compared where words
-    leave it open, as that work grows with the square of the length.
+    ``texts`` has ``(line_id, norm, signs, pieces)``. Characters are only compared where pieces and
+    words leave it open, as that work grows with the square of the length.
     """
 
     def within(column: str, edits: Column) -> Column:
@@ -153,16 +185,16 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return F.call_function("levenshtein", F.col(f"one.{column}"), F.col(f"two.{column}"), edits.cast("int")) >= 0
 
     longer, shorter = [side(F.length("one.norm"), F.length("two.norm")) for side in (F.greatest, F.least)]
-    most = F.floor(longer * (100 - PERCENT) / 100)
-    # A changed word is no more edits than the longest word and a space have characters, so lines in
-    # which few words differ are similar.
-    few = within("signs", F.floor(most / (F.greatest("one.longest", "two.longest") + 1)))
+    most = most_edits(longer)
+    # A changed piece is no more edits than it has characters, so lines in which few pieces differ
+    # are similar.
+    few = within("pieces", F.floor(most / PIECE_CHARS))
     # Rows of a table have their bars in common, whatever the cells are. Besides one, no more than a
     # third of the words may differ.
     words = [F.split(f"{side}.norm", " ") for side in ("one", "two")]
     different = F.greatest(*[F.size(F.array_distinct(w)) for w in words])
     common = F.size(F.array_intersect(*words)) * 100 >= different * COMMON_PERCENT
-    common = within("signs", F.floor(F.greatest(F.length("one.signs"), F.length("two.signs")) / 3) + 1) & common
+    common = within("signs", most_word_edits(F.length("one.signs"), F.length("two.signs"))) & common
     near = F.when(shorter * 100 < longer * PERCENT, False).when(few, True).when(common, within("norm", most)).otherwise(False)
     sides = pairs.join(texts.alias("one"), F.col("a") == F.col("one.line_id")).join(
         texts.alias("two"), F.col("b") == F.col("two.line_id")
@@ -181,8 +213,8 @@ def _similar_groups(lines: DataFrame) -> DataFrame:
     met = staged(led.select(F.explode(F.array("line_id", "leader")).alias("line_id")).distinct(), "lines-met")
     texts = lines.join(met, "line_id", "left_semi").groupBy("line_id").agg(F.first("norm").alias("norm"))
     words = F.split("norm", " ")
-    longest = F.array_max(F.transform(words, F.length))
-    texts = staged(texts.withColumns({"signs": word_signs(words), "longest": longest}), "line-texts")
+    pieces = F.regexp_extract_all("norm", F.lit(PIECES), F.lit(0))
+    texts = staged(texts.withColumns({"signs": word_signs(words), "pieces": word_signs(pieces)}), "line-texts")
     links = staged(_linked(led.select(F.col("line_id").alias("a"), F.col("leader").alias("b")).distinct(), texts), "line-links")
     groups = staged(connected_groups(links), "line-groups")
     # Lines that share a block with a leader but not its group are compared among themselves.
@@ -190,7 +222,7 @@ def _similar_groups(lines: DataFrame) -> DataFrame:
         "key", "line_id", F.coalesce("group_id", "line_id").alias("grp")
     )
     split = named.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-    sizes = texts.select("line_id", *char_counts("norm"))
+    sizes = texts.select("line_id", *char_counts("norm"), F.size(words).alias("words"), *word_bits(words))
     rest = staged(named.join(split.select("key"), "key").join(sizes, "line_id"), "lines-apart")
     near_sizes = F.explode(F.array(*[size_class("size") + i for i in (-1, 0, 1)]))
     one, two = rest.withColumn("sizes", near_sizes).alias("one"), rest.withColumn("sizes", size_class("size")).alias("two")
