@@ -27,8 +27,12 @@ SHINGLE_WORDS = 4
 # Different cuts of the hash space that a set with an empty segment goes through.
 CUTS = 4
 # For the cost of an index: what a chance match costs against a row, and the share of a
-# text that may come from passages which many documents have.
-MATCH_COST, COMMON_SHARE = 50.0, 0.5
+# text that may come from passages which many documents have. Nearly all chance matches end
+# at the sketches, so they cost little more than the rows, which are sorted and sent around.
+MATCH_COST, COMMON_SHARE = 10.0, 0.5
+# Members of the largest group under a key that the rows outside of it are compared with
+# before all rows are.
+SPOKESMEN = 8
 # Bits of the sketch that bounds how far two sets differ, for sets of up to so many elements.
 # Larger sets have twice, four times ... as many.
 SKETCH_BITS, SKETCHED_ELEMENTS = 1024, 1000
@@ -271,18 +275,35 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     pairs = staged(pairs.where(may_link("one", "two", percent)).select("a", "b"), "pairs")
     links = staged(linked(pairs), "links")
     groups = staged(connected_groups(links), "groups")
-    # Rows under one key that are still in different groups are compared with each other,
-    # unless their sketches show that they differ too much.
-    named = led.join(groups, led["node"] == groups["id"], "left").select(
-        "key", "node", F.coalesce("group_id", "node").alias("grp")
-    )
-    split = named.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
-    rest = named.join(split.select("key"), "key").join(sketches.select("node", "n", "sketch"), "node")
-    rest = staged(rest, "still-apart")
-    one, two = rest.alias("one"), rest.alias("two")
-    near = (F.col("one.key") == F.col("two.key")) & (F.col("one.grp") < F.col("two.grp"))
-    more = one.join(two, near & may_link("one", "two", percent)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()
-    more = staged(more, "pairs")
+
+    def still_apart(groups: DataFrame) -> DataFrame:
+        """The rows under keys whose rows are in different groups."""
+        named = led.join(groups, led["node"] == groups["id"], "left").select(
+            "key", "node", F.coalesce("group_id", "node").alias("grp")
+        )
+        split = named.groupBy("key").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low < high")
+        rest = named.join(split.select("key"), "key").join(sketches.select("node", "n", "sketch"), "node")
+        return staged(rest, "still-apart")
+
+    def near_pairs(one: DataFrame, two: DataFrame, apart: Column) -> DataFrame:
+        """Pairs under one key, unless their sketches show that they differ too much."""
+        one, two = one.alias("one"), two.alias("two")
+        met = one.join(two, (F.col("one.key") == F.col("two.key")) & apart & may_link("one", "two", percent))
+        return staged(met.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct(), "pairs")
+
+    # Of many near copies some are too unlike the leader, but not unlike the others. Most of
+    # them join the group here, and need not be compared with every member.
+    rest = still_apart(groups)
+    size = F.count("*").over(Window.partitionBy("key", "grp"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("size"), "grp", F.xxhash64("node")))
+    spokesmen = rest.withColumn("size", size).withColumn("place", place).where((F.col("place") <= SPOKESMEN) & (F.col("size") > 1))
+    more = near_pairs(rest, spokesmen, F.col("one.grp") != F.col("two.grp"))
+    if not more.isEmpty():
+        links = staged(links.unionByName(linked(more)), "links")
+        groups = staged(connected_groups(links), "groups")
+        rest = still_apart(groups)
+    # Rows that are still in different groups are compared with each other.
+    more = near_pairs(rest, rest, F.col("one.grp") < F.col("two.grp"))
     if not more.isEmpty():
         groups = connected_groups(links.unionByName(linked(more)))
     placed = nodes.join(groups, nodes["node"] == groups["id"], "left").withColumn("grp", F.coalesce("group_id", "node"))
