@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.groups import connected_groups
-from contrail.llm.tables import staged
+from contrail.llm.tables import flag_possible, staged
 
 # Two documents link when 100 * common >= PERCENT * united shingles.
 PERCENT = 85
@@ -258,9 +258,10 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE
     def linked(some: DataFrame) -> DataFrame:
         """The pairs whose sets are similar. Only texts of these pairs are read again."""
         met = some.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        places = sketches.join(met, "node").select("node", "place")
-        same = docs["doc_id"].eqNullSafe(F.col("place.doc_id")) & (docs["text_id"] == F.col("place.text_id"))
-        texts = docs.join(places, same).select("node", "text").dropDuplicates(["node"])
+        places = staged(sketches.join(met, "node").select("node", "place"), "compared-places")
+        wanted = flag_possible(docs, F.col("text_id"), places.select("place.text_id")).where("_possible")
+        same = wanted["doc_id"].eqNullSafe(F.col("place.doc_id")) & (wanted["text_id"] == F.col("place.text_id"))
+        texts = wanted.join(places, same).select("node", "text").dropDuplicates(["node"])
         sets = staged(_per_text(texts, elements_of, "node long, elements array<long>"), "compared-sets")
         one = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
         two = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))

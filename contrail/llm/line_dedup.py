@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.groups import connected_groups
-from contrail.llm.tables import staged
+from contrail.llm.tables import flag_possible, staged
 
 # Normalised lines of fewer characters are too common by nature to call them copies.
 LEAST_CHARS = 10
@@ -204,14 +204,15 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _similar_groups(lines: DataFrame) -> DataFrame:
     """``(id, group_id)`` of the distinct lines that have near copies."""
-    keys = class_hashes(lines.select("line_id", "norm")).select(
-        "line_id", F.explode(F.array_compact(block_keys("classes", "contents"))).alias("key")
-    )
+    # Written before the keys are dealt out, so that the texts' shuffle files are gone by then.
+    marks = staged(class_hashes(lines.select("line_id", "norm")).drop("marks"), "line-marks")
+    keys = marks.select("line_id", F.explode(F.array_compact(block_keys("classes", "contents"))).alias("key"))
     leader = F.first("line_id").over(Window.partitionBy("key").orderBy("line_id"))
     led = staged(keys.withColumn("leader", leader).where("line_id != leader"), "line-blocks")
     # Only lines that meet others are looked at again.
     met = staged(led.select(F.explode(F.array("line_id", "leader")).alias("line_id")).distinct(), "lines-met")
-    texts = lines.join(met, "line_id", "left_semi").groupBy("line_id").agg(F.first("norm").alias("norm"))
+    texts = flag_possible(lines.select("line_id", "norm"), F.col("line_id"), met).where("_possible")
+    texts = texts.join(met, "line_id", "left_semi").groupBy("line_id").agg(F.first("norm").alias("norm"))
     words = F.split("norm", " ")
     pieces = F.regexp_extract_all("norm", F.lit(PIECES), F.lit(0))
     texts = staged(texts.withColumns({"signs": word_signs(words), "pieces": word_signs(pieces)}), "line-texts")
@@ -261,9 +262,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("removed_lines")
     gone = repeated_lines(docs.where(F.col("doc_id").isNotNull())).groupBy("doc_id").agg(F.collect_set("at").alias("_gone"))
-    # Spark knows the size of a staged table, and need not deal the texts out for a small one.
     gone = staged(gone, "line-places")
-    with_gone = docs.join(gone, "doc_id", "left")
+    # Texts that lose no line need not be dealt out.
+    flagged = flag_possible(docs, F.col("doc_id"), gone.select("doc_id"))
+    with_gone = flagged.where("_possible").join(gone, "doc_id", "left")
+    whole = flagged.where("not _possible").withColumn("_gone", F.lit(None).cast(gone.schema["_gone"].dataType))
+    with_gone = with_gone.unionByName(whole)
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at))
     text = F.when(F.col("_gone").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text"))
     return with_gone.select(
